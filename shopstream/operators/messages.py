@@ -25,10 +25,15 @@ def decode_payload(value: Column) -> Column:
 def decode_messages(
     records: DataFrame, value: str = "value", timestamp: str = "timestamp"
 ) -> DataFrame:
-    """The fifteen payload fields of every record, then the record ``timestamp``."""
+    """The fifteen payload fields of every record, then the record ``timestamp``.
+
+    The payload struct is expanded through a generator so that a later filter
+    (completed orders only) runs on the parsed fields instead of being pushed
+    below the parse, which would decode the payload once per field it reads.
+    """
     return records.select(
-        decode_payload(F.col(value)).alias("payload"), F.col(timestamp).alias("timestamp")
-    ).select(*[F.col("payload")[name].alias(name) for name in MESSAGE_FIELDS], "timestamp")
+        F.col(timestamp).alias("timestamp"), F.inline(F.array(decode_payload(F.col(value))))
+    ).select(*MESSAGE_FIELDS, "timestamp")
 
 
 def encode_messages(df: DataFrame, timestamp: Column) -> DataFrame:

@@ -26,7 +26,7 @@ from shopstream.sources.feed import write_transactions_json as write_feed
 from shopstream.sources.store import read_processed, read_report as read_saved_report
 from shopstream.sources.store import write_processed as write_processed_table
 from shopstream.sources.store import write_reports as write_report_folders
-from shopstream.sources.tables import read_table
+from shopstream.sources.tables import read_table, spread
 
 FEED_TABLE = "txn_json"
 
@@ -37,7 +37,7 @@ FEED_TABLE = "txn_json"
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed lines parsed with the fixed eleven-field schema; bad lines become NULL fields."""
     use_utc(spark)
-    return parse_feed_lines(read_table(spark, data_dir, FEED_TABLE).select("line"))
+    return parse_feed_lines(spread(read_table(spark, data_dir, FEED_TABLE).select("line")))
 
 
 def filter_completed(spark: SparkSession, data_dir: str) -> DataFrame:

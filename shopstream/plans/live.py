@@ -20,7 +20,7 @@ from shopstream.operators.messages import decode_messages as decode
 from shopstream.schemas import LIVE_SCHEMA, TOPIC_RECORD_SCHEMA
 from shopstream.session import run_folder, use_utc
 from shopstream.sources.archive import read_archive as read_archive_folder
-from shopstream.sources.tables import read_table, table_path
+from shopstream.sources.tables import read_table, spread, table_path
 from shopstream.sources.topic import read_topic_files
 from shopstream.streaming.archive import start_archive
 from shopstream.streaming.control import await_queries
@@ -69,7 +69,7 @@ def _run_updates(metrics: DataFrame, label: str, spark: SparkSession) -> DataFra
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's fifteen payload fields and its timestamp."""
     use_utc(spark)
-    return decode(read_table(spark, data_dir, TOPIC_TABLE))
+    return decode(spread(read_table(spark, data_dir, TOPIC_TABLE)))
 
 
 def sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,8 @@ def sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window metrics recomputed in batch over the whole history, with exact distinct customers."""
     use_utc(spark)
-    live = decode(read_table(spark, data_dir, TOPIC_TABLE)).where(F.col("status") == "completed")
+    records = spread(read_table(spark, data_dir, TOPIC_TABLE))
+    live = decode(records).where(F.col("status") == "completed")
     return windows.category_window_metrics(live, delay=None, exact_customers=True)
 
 

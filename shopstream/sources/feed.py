@@ -18,13 +18,18 @@ _BLANK = r"^\s*$"
 
 
 def parse_feed_lines(lines: DataFrame, column: str = "line") -> DataFrame:
-    """Parse a column of JSON Lines text into the eleven transaction fields."""
+    """Parse a column of JSON Lines text into the eleven transaction fields.
+
+    The parsed struct is expanded through a generator (``inline``) instead of a
+    plain projection. A later filter on the fields (the cleaning rule) cannot
+    be pushed below a generator, so each line is parsed once; through a
+    projection Catalyst would push the filter down and parse the line again
+    for every field the filter reads.
+    """
     line = F.col(column)
-    return (
-        lines.where(line.isNotNull() & ~line.rlike(_BLANK))
-        .select(F.from_json(line, TRANSACTION_SCHEMA).alias("t"))
-        .select(*[F.col("t")[name].alias(name) for name in TRANSACTION_FIELDS])
-    )
+    return lines.where(line.isNotNull() & ~line.rlike(_BLANK)).select(
+        F.inline(F.array(F.from_json(line, TRANSACTION_SCHEMA)))
+    ).select(*TRANSACTION_FIELDS)
 
 
 def read_transactions(spark: SparkSession, path: str) -> DataFrame:

@@ -13,3 +13,19 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table; Spark prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input with fewer splits than the cluster has cores.
+
+    Parsing text is CPU-bound and runs in the scan's tasks, so an input stored
+    as a few large row groups would leave most cores idle. Such an input is
+    small by construction (fewer splits than cores), so spreading it costs one
+    bounded shuffle; a large input is left as it is, with no shuffle.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
