@@ -304,3 +304,32 @@ def report_views(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         name: view(read_saved_report(spark, root, name), n)
         for name, (view, n) in views.REPORT_VIEWS.items()
     }
+
+
+def report_readback(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Viewer job: the batch reports and the stream archive written, then read back and shown.
+
+    One row per shown line: ``view`` (the report name, or 'archive' for the
+    archived transaction count), ``position`` in the view's order and ``row``
+    as JSON text.
+    """
+    from shopstream.plans.live import run_archive
+    from shopstream.sources.archive import read_archive
+
+    out = out or run_folder(spark, "readback")
+    batch_reports(spark, data_dir, out)
+    archived = read_archive(spark, run_archive(spark, data_dir, out=f"{out}/archive"))
+    count = archived.agg(F.count("transaction_id").alias("total_transaction"))
+    parts = [
+        count.select(
+            F.lit("archive").alias("view"),
+            F.lit(1).alias("position"),
+            F.to_json(F.struct("total_transaction")).alias("row"),
+        )
+    ]
+    for name, view in report_views(spark, f"{out}/reports").items():
+        parts.append(views.numbered_view(name, view))
+    shown = parts[0]
+    for part in parts[1:]:
+        shown = shown.unionByName(part)
+    return shown

@@ -35,12 +35,14 @@ def write_reports(reports: Mapping[str, DataFrame], root: str, parallel: int = 6
     cluster instead of running one after another.
     """
 
-    @inheritable_thread_target
     def write(item: tuple[str, DataFrame]) -> None:
         name, df = item
         df.write.mode("overwrite").parquet(report_path(root, name))
 
     items = list(reports.items())
+    if items:
+        # Threads inherit the session's job tags and local properties.
+        write = inheritable_thread_target(items[0][1].sparkSession)(write)
     if parallel <= 1 or len(items) <= 1:
         for item in items:
             write(item)

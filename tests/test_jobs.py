@@ -70,3 +70,57 @@ def test_job_matches_reference_sql(spark, tables, name):
     got = multiset(JOBS[name](spark, folder).collect())
     want = multiset(con.sql(ORACLES[name]).fetchall())
     assert got == want, (list((got - want).elements())[:3], list((want - got).elements())[:3])
+
+
+@pytest.mark.parametrize(
+    "job", [live.category_window_metrics, live.metric_updates, live.realtime_dashboard]
+)
+def test_live_window_metrics_match_the_exact_backfill(spark, tables, job):
+    folder, _ = tables
+    keys = ["window_start", "product_category"]
+    exact = live.backfill_window_metrics(spark, folder)
+    sketched = job(spark, folder)
+    assert sketched.columns == exact.columns
+    rows = {tuple(r[k] for k in keys): r for r in exact.collect()}
+    live_rows = sketched.collect()
+    assert sorted(map(repr, rows)) == sorted(repr(tuple(r[k] for k in keys)) for r in live_rows)
+    for r in live_rows:
+        want = rows[(r.window_start, r.product_category)]
+        assert (r.window_end, r.order_count, r.total_items_sold) == (
+            want.window_end,
+            want.order_count,
+            want.total_items_sold,
+        )
+        assert normal(r.revenue) == normal(want.revenue)
+        assert normal(r.avg_order_value) == normal(want.avg_order_value)
+        # The sketch may be off by max(2, 20%) of the exact count.
+        assert abs(r.unique_customers - want.unique_customers) <= max(2, 0.2 * want.unique_customers)
+
+
+def test_window_unique_customers_within_bound(spark, tables):
+    folder, _ = tables
+    exact = {
+        (r.window_start, r.product_category): r.unique_customers
+        for r in live.backfill_window_metrics(spark, folder).collect()
+    }
+    got = live.window_unique_customers(spark, folder).collect()
+    assert len(got) == len(exact)
+    for r in got:
+        want = exact[(r.window_start, r.product_category)]
+        assert abs(r.unique_customers - want) <= max(2, 0.2 * want)
+
+
+def test_metrics_parquet_sink_holds_closed_windows(spark, tables):
+    folder, con = tables
+    exact = {
+        (r.window_start, r.product_category): r for r in live.backfill_window_metrics(spark, folder).collect()
+    }
+    closed = live.metrics_parquet_sink(spark, folder).collect()
+    latest = con.sql(
+        "SELECT max(\"timestamp\") FROM (" + ORACLES["parse_stream"] + ") AS t"
+    ).fetchall()[0][0]
+    cutoff = latest.replace(tzinfo=None) - dt.timedelta(minutes=1)
+    want = {k for k, r in exact.items() if r.window_end <= cutoff}
+    assert {(r.window_start, r.product_category) for r in closed} == want
+    for r in closed:
+        assert r.order_count == exact[(r.window_start, r.product_category)].order_count
