@@ -30,10 +30,14 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    current = context.getCheckpointDir() if context is not None else None
     if current:
         return current.rstrip("/")
-    master = spark.sparkContext.master or ""
+    master = (context.master or "") if context is not None else ""
     if not master.startswith("local"):
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder every executor can reach; "
