@@ -219,3 +219,16 @@ def test_kafka_options(spark):
         assert "kafka" in str(err).lower()
     else:
         assert stream.isStreaming
+
+
+def test_console_sink_runs_in_update_mode(spark, scratch):
+    from shopstream.streaming.metrics import start_console_sink
+
+    landing = os.path.join(scratch, "landing")
+    land(spark, landing, BATCHES[:2])
+    live = parse_stream(read_topic_files(spark, landing, schema=ENVELOPE_SCHEMA, max_files_per_trigger=1))
+    query = start_console_sink(category_window_metrics(live), f"{scratch}/cp", interval=None)
+    await_queries([query])
+    progress = [p for p in query.recentProgress if p["numInputRows"] > 0]
+    assert [p["numInputRows"] for p in progress] == [2, 1]
+    assert "console" in progress[0]["sink"]["description"].lower()
