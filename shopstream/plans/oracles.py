@@ -121,7 +121,6 @@ QUERY_FILES = {
     "parse_stream": "live_transactions.sql",
     "archive_stream": "live_transactions.sql",
     "read_archive": "live_transactions.sql",
-    "archive_resume": "live_transactions.sql",
     "archive_stream_partitioned": "archive_partitioned.sql",
     "archive_count": "archive_count.sql",
     "archive_sales_performance": "archive_sales_performance.sql",

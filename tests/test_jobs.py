@@ -61,7 +61,7 @@ def tables(request, test_data_dir):
 
 
 def test_every_oracle_has_a_job():
-    assert set(ORACLES) - set(JOBS) == {"archive_resume"}
+    assert set(ORACLES) == set(JOBS)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
