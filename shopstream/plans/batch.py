@@ -20,7 +20,7 @@ from shopstream.functions.time import is_weekend as weekend
 from shopstream.functions.time import transaction_day as calendar_day
 from shopstream.operators import cleaning, quality, reports, views
 from shopstream.session import run_folder, use_utc
-from shopstream.sources.feed import parse_feed_lines
+from shopstream.sources.feed import parse_feed_lines, parse_feed_lines_with_flags
 from shopstream.sources.feed import read_transactions as read_feed_files
 from shopstream.sources.feed import write_transactions_json as write_feed
 from shopstream.sources.store import read_processed, read_report as read_saved_report
@@ -130,6 +130,13 @@ def preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     return views.preview(processed_transactions(spark, data_dir), n)
 
 
+def feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day of the feed files: lines, blank and empty records, cleaning and late arrivals."""
+    use_utc(spark)
+    lines = spread(read_table(spark, data_dir, FEED_TABLE).select("src_file", "line"))
+    return quality.feed_quality(parse_feed_lines_with_flags(lines))
+
+
 def record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed rows before and after cleaning, in one row."""
     return quality.record_counts(read_transactions(spark, data_dir))

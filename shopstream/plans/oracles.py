@@ -3,7 +3,8 @@
 Each statement runs over the input tables registered as DuckDB views under
 their own names (``txn_json``, ``txn_messages``, ``order_lines``, ``catalog``,
 ``shoppers``). The shared steps are named subqueries kept in ``.sql`` files
-beside the jobs: ``feed`` (the parsed feed), ``parsed`` (date text and its
+beside the jobs: ``feed_lines`` (every line with its file and a blank flag),
+``feed`` (the parsed feed), ``parsed`` (date text and its
 timestamp), ``clean``, ``processed``, ``messages`` (decoded records) and
 ``live`` (completed records). Queries whose result is open (sampled rows,
 JSON bytes, sketched distinct counts) have no statement here; their tests
@@ -17,6 +18,7 @@ from importlib import resources
 
 # Shared steps, in dependency order: name -> file.
 SHARED_STEPS = {
+    "feed_lines": "feed_lines.sql",
     "feed": "feed_rows.sql",
     "parsed": "parsed_timestamps.sql",
     "clean": "clean_rows.sql",
@@ -97,6 +99,7 @@ QUERY_FILES = {
     "add_features": "add_features.sql",
     "project_summary": "project_summary.sql",
     "record_counts": "record_counts.sql",
+    "feed_quality": "feed_quality.sql",
     "status_distribution": "status_distribution.sql",
     "prepare_transactions": "processed_transactions.sql",
     "write_processed": "processed_transactions.sql",

@@ -32,6 +32,23 @@ def parse_feed_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     ).select(*TRANSACTION_FIELDS)
 
 
+def parse_feed_lines_with_flags(
+    lines: DataFrame, column: str = "line", keep: tuple[str, ...] = ("src_file",)
+) -> DataFrame:
+    """Every non-NULL line: the ``keep`` columns, ``is_blank`` and the eleven fields.
+
+    Blank lines are kept here (with all fields NULL) so that data-quality
+    reports can count them next to the parsed records.
+    """
+    line = F.col(column)
+    blank = line.rlike(_BLANK)
+    return lines.where(line.isNotNull()).select(
+        *keep,
+        blank.alias("is_blank"),
+        F.inline(F.array(F.when(~blank, F.from_json(line, TRANSACTION_SCHEMA)))),
+    )
+
+
 def read_transactions(spark: SparkSession, path: str) -> DataFrame:
     """Read JSON Lines files (a file, folder or glob) with the fixed schema, never inferred."""
     return parse_feed_lines(spark.read.text(path), column="value")
