@@ -46,8 +46,11 @@ def apply_flash_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.apply_flash_sale(_assembled(spark, data_dir), default_flash_sale_flag())
 
 
-def _live_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    # The order time travels along so it can become the event and record time.
+def event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen payload fields of each live message, plus ``ordered_at``.
+
+    The order time travels along so it can become the event and record time.
+    """
     sold = enrichment.apply_flash_sale(
         _assembled(spark, data_dir, carry=("ordered_at",)), default_flash_sale_flag()
     )
@@ -58,12 +61,12 @@ def _live_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def add_event_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen payload fields of each live message, sent at the order time from the web."""
-    return _live_rows(spark, data_dir).drop("ordered_at")
+    return event_rows(spark, data_dir).drop("ordered_at")
 
 
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live message as a JSON payload, with the order time as record time."""
-    rows = _live_rows(spark, data_dir)
+    rows = event_rows(spark, data_dir)
     return messages.encode_messages(rows, F.col("ordered_at"))
 
 

@@ -124,3 +124,52 @@ def test_metrics_parquet_sink_holds_closed_windows(spark, tables):
     assert {(r.window_start, r.product_category) for r in closed} == want
     for r in closed:
         assert r.order_count == exact[(r.window_start, r.product_category)].order_count
+
+
+def test_messages_decode_back_to_the_event_rows(spark, tables):
+    from pyspark.sql import functions as F
+
+    from shopstream.operators.messages import decode_messages
+    from shopstream.schemas import MESSAGE_FIELDS
+
+    folder, _ = tables
+    events = producer.event_rows(spark, folder)
+    want = multiset(events.select(*MESSAGE_FIELDS, F.col("ordered_at").alias("timestamp")).collect())
+    for job in (producer.encode_messages, producer.transactions_to_messages):
+        encoded = job(spark, folder)
+        assert encoded.columns == ["value", "timestamp"]
+        assert multiset(decode_messages(encoded).collect()) == want
+
+
+def test_preview_rows_are_processed_rows(spark, tables):
+    folder, _ = tables
+    shown = multiset(batch.preview(spark, folder).collect())
+    processed = multiset(batch.prepare_transactions(spark, folder).collect())
+    assert sum(shown.values()) == min(5, sum(processed.values()))
+    assert all(processed[row] >= n for row, n in shown.items())
+
+
+def test_report_readback_shows_every_view_in_order(spark, tables):
+    import json
+
+    folder, con = tables
+    shown = batch.report_readback(spark, folder).collect()
+    by_view = {}
+    for row in shown:
+        by_view.setdefault(row.view, []).append((row.position, json.loads(row.row)))
+    archive = by_view.pop("archive")
+    want_archived = con.sql(ORACLES["archive_count"]).fetchall()[0][0]
+    assert archive == [(1, {"total_transaction": want_archived})]
+    views = {
+        "sales_performance": "first_sales_days",
+        "customer_behavior": "top_customers",
+        "product_performance": "top_products",
+        "hourly_patterns": "hourly_profile",
+        "country_analysis": "top_countries",
+        "category_analysis": "top_categories",
+    }
+    assert sorted(by_view) == sorted(views)
+    for report, view in views.items():
+        positions = sorted(p for p, _ in by_view[report])
+        expected = con.sql(ORACLES[view]).fetchall()
+        assert positions == list(range(1, len(expected) + 1)), report
