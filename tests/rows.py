@@ -15,7 +15,7 @@ def transactions(spark: SparkSession, rows: list[dict]) -> DataFrame:
 
 
 def valid(**changes) -> dict:
-    """One valid completed transaction, with some fields changed."""
+    """One made-up valid completed transaction, with some fields changed."""
     row = {
         "transaction_id": "TXN_001",
         "customer_id": "CUST_001",
@@ -33,7 +33,7 @@ def valid(**changes) -> dict:
     return row
 
 
-# Three completed transactions over two days and two customers.
+# Three made-up completed transactions over two days and two customers.
 THREE_ROWS = [
     valid(),
     valid(

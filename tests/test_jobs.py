@@ -173,3 +173,27 @@ def test_report_readback_shows_every_view_in_order(spark, tables):
         positions = sorted(p for p, _ in by_view[report])
         expected = con.sql(ORACLES[view]).fetchall()
         assert positions == list(range(1, len(expected) + 1)), report
+
+
+SORTED_JOBS = [
+    "sales_performance",
+    "product_performance",
+    "hourly_patterns",
+    "country_analysis",
+    "category_analysis",
+    "first_sales_days",
+    "top_customers",
+    "top_products",
+    "hourly_profile",
+    "top_countries",
+    "top_categories",
+    "archive_sales_performance",
+]
+
+
+@pytest.mark.parametrize("name", SORTED_JOBS)
+def test_sorted_jobs_keep_their_order(spark, tables, name):
+    folder, con = tables
+    got = [tuple(normal(v) for v in row) for row in JOBS[name](spark, folder).collect()]
+    want = [tuple(normal(v) for v in row) for row in con.sql(ORACLES[name]).fetchall()]
+    assert got == want
