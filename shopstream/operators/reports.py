@@ -82,6 +82,21 @@ def customer_behavior(df: DataFrame) -> DataFrame:
     )
 
 
+def customer_behavior_from_totals(totals: DataFrame) -> DataFrame:
+    """Customer totals with recency and segment, the latest date taken from the totals.
+
+    The latest transaction date equals the greatest ``last_purchase``, so a
+    saved totals table answers both without going back to the transactions.
+    """
+    latest = totals.agg(F.max("last_purchase")).scalar()
+    return totals.withColumns(
+        {
+            "days_since_last_purchase": days_since(F.col("last_purchase"), latest),
+            "customer_segment": segment_of("total_spent"),
+        }
+    )
+
+
 def customer_segments(df: DataFrame) -> DataFrame:
     """Per customer: total spend and its segment."""
     return (
@@ -91,13 +106,22 @@ def customer_segments(df: DataFrame) -> DataFrame:
     )
 
 
+def last_purchases(df: DataFrame) -> DataFrame:
+    """Per customer: the latest transaction date (NULL dates ignored)."""
+    return df.groupBy("customer_id").agg(F.max("transaction_date").alias("last_purchase"))
+
+
+def recency_from_last_purchases(last: DataFrame) -> DataFrame:
+    """Days from each last purchase to the greatest last purchase of all customers."""
+    latest = last.agg(F.max("last_purchase")).scalar()
+    return last.withColumn("days_since_last_purchase", days_since(F.col("last_purchase"), latest))
+
+
 def customer_recency(df: DataFrame) -> DataFrame:
     """Per customer: last purchase date and days from it to the latest date in ``df``."""
     latest = latest_date_column(df)
-    return (
-        df.groupBy("customer_id")
-        .agg(F.max("transaction_date").alias("last_purchase"))
-        .withColumn("days_since_last_purchase", days_since(F.col("last_purchase"), latest))
+    return last_purchases(df).withColumn(
+        "days_since_last_purchase", days_since(F.col("last_purchase"), latest)
     )
 
 

@@ -19,7 +19,7 @@ from shopstream.functions.time import hour_of_day as hour
 from shopstream.functions.time import is_weekend as weekend
 from shopstream.functions.time import transaction_day as calendar_day
 from shopstream.operators import cleaning, quality, reports, views
-from shopstream.session import run_folder, use_utc
+from shopstream.session import run_folder, saved_copy, use_utc
 from shopstream.sources.feed import parse_feed_lines, parse_feed_lines_with_flags
 from shopstream.sources.feed import read_transactions as read_feed_files
 from shopstream.sources.feed import write_transactions_json as write_feed
@@ -182,8 +182,13 @@ def sales_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer report with recency and segment."""
-    return _report(spark, data_dir, "customer_behavior")
+    """Customer report with recency and segment.
+
+    The per-customer totals are saved to the shared folder first, so the
+    latest date (a scalar over the totals) does not parse the feed again.
+    """
+    totals = saved_copy(reports.customer_totals(processed_transactions(spark, data_dir)), "customer-totals")
+    return reports.customer_behavior_from_totals(totals)
 
 
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,8 +222,13 @@ def customer_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def days_since_last_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-customer last purchase and days from it to the latest date in the data."""
-    return reports.customer_recency(clean_transactions(spark, data_dir))
+    """Per-customer last purchase and days from it to the latest date in the data.
+
+    The per-customer dates are saved first, so the latest date is a scalar
+    over them rather than a second pass over the feed.
+    """
+    last = saved_copy(reports.last_purchases(clean_transactions(spark, data_dir)), "last-purchases")
+    return reports.recency_from_last_purchases(last)
 
 
 def latest_transaction_date(spark: SparkSession, data_dir: str) -> DataFrame:

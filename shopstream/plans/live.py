@@ -20,8 +20,7 @@ from shopstream.operators.messages import decode_messages as decode
 from shopstream.schemas import LIVE_SCHEMA, TOPIC_RECORD_SCHEMA
 from shopstream.session import run_folder, use_utc
 from shopstream.sources.archive import read_archive as read_archive_folder
-from shopstream.sources.tables import read_table, spread
-from shopstream.sources.topic import read_topic_files
+from shopstream.sources.tables import read_table, spread, stream_table
 from shopstream.streaming.archive import start_archive
 from shopstream.streaming.control import await_queries
 from shopstream.streaming.dashboard import start_realtime_dashboard
@@ -32,11 +31,9 @@ TOPIC_TABLE = "txn_messages"
 
 
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream of the topic table's records, read as new files of the data folder."""
+    """Stream of the topic table's records, read file by file."""
     use_utc(spark)
-    return read_topic_files(
-        spark, data_dir.rstrip("/"), file_pattern=f"{TOPIC_TABLE}.parquet", schema=TOPIC_RECORD_SCHEMA
-    )
+    return stream_table(spark, data_dir, TOPIC_TABLE, TOPIC_RECORD_SCHEMA)
 
 
 def _run_to_parquet(stream: DataFrame, label: str, spark: SparkSession, schema=None) -> DataFrame:

@@ -53,6 +53,20 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def saved_copy(df, label: str):
+    """Write ``df`` once as Parquet to a new run folder and return the saved table.
+
+    This cuts the lineage after an expensive step: later reads of the result
+    (including scalar subqueries over it) scan the saved files instead of
+    recomputing the step. Unlike ``DataFrame.checkpoint`` it computes ``df``
+    only once.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def build_session(app_name: str = "shopstream", master: str | None = None) -> SparkSession:
     """A session with the settings the jobs expect: UTC, adaptive execution, no UI."""
     builder = (

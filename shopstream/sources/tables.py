@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -15,6 +16,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def stream_table(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    schema: T.StructType,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Read one input table as a stream of its files.
+
+    A table kept as a folder of Parquet files is streamed from that folder;
+    a table kept as a single file is streamed from the data folder with a
+    file-name filter, because a file stream reads folders, not files.
+    """
+    path = table_path(data_dir, name)
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if single_file:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
+    return reader.parquet(path)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a batch input with fewer splits than the cluster has cores.
 
