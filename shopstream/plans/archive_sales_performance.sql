@@ -1,15 +1,5 @@
 -- Daily sales over the archive after the batch cleaning rules.
 SELECT transaction_date, CAST(sum(CAST(total_amount AS DECIMAL(18,2))) AS DOUBLE) AS daily_revenue, count(transaction_id) AS daily_orders,
     CAST(sum(CAST(total_amount AS DECIMAL(18,2))) AS DOUBLE) / count(*) AS avg_order_value, count(DISTINCT customer_id) AS unique_customers
-FROM (
-    SELECT *,
-        CAST(CASE
-            WHEN NOT regexp_full_match(raw_date, '\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?)?') THEN NULL
-            WHEN regexp_full_match(raw_date, '.*(Z|[+-]\d{2}:\d{2})') THEN timezone('UTC', try_cast(raw_date AS TIMESTAMPTZ))
-            ELSE try_cast(raw_date AS TIMESTAMP)
-        END AS DATE) AS transaction_date
-    FROM (SELECT * EXCLUDE (transaction_date), transaction_date AS raw_date FROM live) AS archived
-    WHERE total_amount > 0 AND NOT isnan(total_amount) AND quantity > 0
-      AND customer_id IS NOT NULL AND product_id IS NOT NULL
-) AS kept
+FROM archive_clean
 GROUP BY transaction_date ORDER BY transaction_date NULLS FIRST

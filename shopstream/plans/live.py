@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.operators import reports, windows
+from shopstream.operators import reconcile, reports, retries, windows
 from shopstream.operators.cleaning import clean_transactions
 from shopstream.operators.messages import decode_messages as decode
 from shopstream.schemas import LIVE_SCHEMA, TOPIC_RECORD_SCHEMA
@@ -144,6 +144,26 @@ def archive_sales_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.sales_performance(clean_transactions(archived))
 
 
+def daily_archive_vs_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per transaction date: cleaned orders and revenue of the batch feed next to the stream archive.
+
+    Both paths get the batch cleaning rules, so a difference means one path
+    is missing orders (or has extra ones, such as producer retries), not that
+    the rules differ.
+    """
+    from shopstream.plans.batch import clean_transactions as clean_feed
+
+    archived = clean_transactions(archive_stream(spark, data_dir))
+    return reconcile.daily_reconciliation(clean_feed(spark, data_dir), archived)
+
+
+def topic_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: records, producer retries, and the completed orders they repeat."""
+    use_utc(spark)
+    records = read_table(spark, data_dir, TOPIC_TABLE).select("partition", "offset", "timestamp", "value")
+    return retries.retry_summary(retries.flag_retries(records))
+
+
 def category_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live window metrics per category, watermarked, in update mode; the final rows."""
     live = parse_live(topic_records(spark, data_dir))

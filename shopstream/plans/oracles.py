@@ -6,7 +6,8 @@ their own names (``txn_json``, ``txn_messages``, ``order_lines``, ``catalog``,
 beside the jobs: ``feed_lines`` (every line with its file and a blank flag),
 ``feed`` (the parsed feed), ``parsed`` (date text and its
 timestamp), ``clean``, ``processed``, ``messages`` (decoded records) and
-``live`` (completed records). Queries whose result is open (sampled rows,
+``live`` (completed records) and ``archive_clean`` (completed records
+after the batch cleaning rules). Queries whose result is open (sampled rows,
 JSON bytes, sketched distinct counts) have no statement here; their tests
 use round trips and error bounds instead.
 """
@@ -25,6 +26,7 @@ SHARED_STEPS = {
     "processed": "processed_rows.sql",
     "messages": "message_rows.sql",
     "live": "live_transactions.sql",
+    "archive_clean": "archive_clean_rows.sql",
     "assembled": "assembled_transactions.sql",
 }
 
@@ -127,6 +129,8 @@ QUERY_FILES = {
     "archive_stream_partitioned": "archive_partitioned.sql",
     "archive_count": "archive_count.sql",
     "archive_sales_performance": "archive_sales_performance.sql",
+    "daily_archive_vs_feed": "daily_archive_vs_feed.sql",
+    "topic_retries": "topic_retries.sql",
 }
 
 

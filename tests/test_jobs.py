@@ -188,6 +188,8 @@ SORTED_JOBS = [
     "top_countries",
     "top_categories",
     "archive_sales_performance",
+    "daily_archive_vs_feed",
+    "topic_retries",
 ]
 
 
