@@ -1,4 +1,4 @@
-"""Reconciling the batch feed with the stream archive.
+"""Reconciling the batch feed with the stream archive, and the live metrics with the backfill.
 
 The batch path (JSON Lines feed) and the live path (topic → archive) carry
 overlapping transactions. Reconciling them per transaction date shows where
@@ -56,3 +56,62 @@ def daily_reconciliation(feed: DataFrame, archive: DataFrame) -> DataFrame:
         )
         .orderBy(F.col("transaction_date").asc_nulls_first())
     )
+
+
+WINDOW_KEYS = ["window_start", "window_end", "product_category"]
+
+
+def _window_side(df: DataFrame, name: str) -> DataFrame:
+    return df.select(*WINDOW_KEYS, "order_count", "revenue", "total_items_sold", F.lit(name).alias("side"))
+
+
+def _value_of(name: str, column: str) -> Column:
+    # Each side has at most one row per window and category.
+    return F.max(F.when(F.col("side") == name, F.col(column)))
+
+
+def late_contributions(live: DataFrame, backfill: DataFrame) -> DataFrame:
+    """Per window and category: what the live metrics lack against the exact backfill.
+
+    ``live`` is the final output of the watermarked metrics stream and
+    ``backfill`` the same metrics recomputed in batch over the whole history.
+    A window and category is listed when the live run has no row for it, or
+    other orders, items or revenue: contributions the watermark dropped as
+    late (revenue can rise when a dropped amount was negative). ``dropped_*`` is backfill minus live; a missing live row counts as
+    zero. Like the reconciliation, this is one union and one aggregate, so a
+    NULL category is matched like any other. Ordered by window, then
+    category (NULL first).
+    """
+    both = _window_side(backfill, "backfill").unionByName(_window_side(live, "live"))
+    compared = both.groupBy(*WINDOW_KEYS).agg(
+        _value_of("backfill", "order_count").alias("_backfill_orders"),
+        _value_of("live", "order_count").alias("_live_orders"),
+        _value_of("backfill", "revenue").alias("_backfill_revenue"),
+        _value_of("live", "revenue").alias("_live_revenue"),
+        _value_of("backfill", "total_items_sold").alias("_backfill_items"),
+        _value_of("live", "total_items_sold").alias("_live_items"),
+        F.count_if(F.col("side") == "live").alias("_live_rows"),
+    )
+    complete = (
+        (F.col("_live_rows") > 0)
+        & F.col("_live_orders").eqNullSafe(F.col("_backfill_orders"))
+        & F.col("_live_items").eqNullSafe(F.col("_backfill_items"))
+        & F.col("_live_revenue").eqNullSafe(F.col("_backfill_revenue"))
+    )
+    orders = {side: F.coalesce(F.col(f"_{side}_orders"), F.lit(0)) for side in ("backfill", "live")}
+    revenue = {side: F.coalesce(F.col(f"_{side}_revenue"), F.lit(0.0)) for side in ("backfill", "live")}
+    items = {side: F.coalesce(F.col(f"_{side}_items"), F.lit(0)) for side in ("backfill", "live")}
+    return (
+        compared.where(~complete)
+        .select(
+            *WINDOW_KEYS,
+            orders["backfill"].alias("backfill_orders"),
+            orders["live"].alias("live_orders"),
+            (orders["backfill"] - orders["live"]).alias("dropped_orders"),
+            revenue["backfill"].alias("backfill_revenue"),
+            revenue["live"].alias("live_revenue"),
+            (revenue["backfill"] - revenue["live"]).alias("dropped_revenue"),
+            (items["backfill"] - items["live"]).alias("dropped_items"),
+        )
+        .orderBy("window_start", F.col("product_category").asc_nulls_first())
+    )

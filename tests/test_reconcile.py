@@ -112,3 +112,32 @@ def test_retry_summary_counts_repeated_completed_orders(spark):
     ]
     got = [tuple(r) for r in retries.retry_summary(retries.flag_retries(topic(spark, records))).collect()]
     assert got == [(0, 6, 3, 1, 10.0, 7, 12), (1, 4, 2, 2, 0.2, 3, 6)]
+
+
+def test_late_contributions_list_only_windows_the_live_run_lacks(spark):
+    start = dt.datetime(2024, 3, 31, 6, 0, 0)
+    half = dt.timedelta(seconds=30)
+    schema = "window_start timestamp, window_end timestamp, product_category string, order_count long, revenue double, total_items_sold long"
+
+    def w(i, category, orders, revenue, items):
+        return (start + i * half, start + i * half + 2 * half, category, orders, revenue, items)
+
+    backfill = spark.createDataFrame(
+        [
+            w(0, "Books", 2, 30.0, 3),  # unchanged
+            w(0, None, 3, 12.5, 4),  # one order dropped, NULL category
+            w(1, "Books", 1, 9.99, 2),  # missing from the live run
+            w(2, "Toys", 2, 5.0, None),  # a row without id or quantity dropped: only revenue differs
+        ],
+        schema,
+    )
+    live = spark.createDataFrame(
+        [w(0, "Books", 2, 30.0, 3), w(0, None, 2, 10.0, 3), w(2, "Toys", 2, 4.0, None)],
+        schema,
+    )
+    got = [tuple(r)[2:] for r in reconcile.late_contributions(live, backfill).collect()]
+    assert got == [
+        (None, 3, 2, 1, 12.5, 10.0, 2.5, 1),
+        ("Books", 1, 0, 1, 9.99, 0.0, 9.99, 2),
+        ("Toys", 2, 2, 0, 5.0, 4.0, 1.0, 0),
+    ]
