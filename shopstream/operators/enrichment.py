@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopstream.functions.time import iso_timestamp_text
+from shopstream.operators.skew import hot_keys, salted_lookup_join
 from shopstream.schemas import TRANSACTION_FIELDS
 
 # Exact decimal form used for price and amount arithmetic before rounding to cents.
@@ -48,10 +49,12 @@ def assemble_transactions(
     """One transaction per order line whose customer and product both exist.
 
     Lines are joined on the formatted ids (inner joins, so unknown and NULL
-    numbers drop out, and repeated lines stay repeated). Spark chooses the join
-    strategy from table sizes: a small catalog is broadcast, a large customer
-    table is shuffled, and adaptive execution splits a skewed customer key.
-    ``carry`` names extra order-line columns to keep at the end.
+    numbers drop out, and repeated lines stay repeated). Both joins are
+    salted lookup joins: keys of a very busy customer or a best-selling
+    product are spread over several tasks. Their hot keys are counted on the
+    order lines' id columns alone. Spark chooses each join's strategy from
+    table sizes: a small catalog is broadcast, a large customer table is
+    shuffled. ``carry`` names extra order-line columns to keep at the end.
     """
     lines = order_lines.select(
         "line_id",
@@ -69,7 +72,10 @@ def assemble_transactions(
         F.col("category").alias("product_category"),
     )
     shoppers = customers.select("customer_id", F.col("country").alias("customer_country"))
-    joined = lines.join(catalog, "product_id").join(shoppers, "customer_id")
+    with_products = salted_lookup_join(lines, catalog, "product_id", hot_keys(lines.select("product_id"), "product_id"))
+    joined = salted_lookup_join(
+        with_products, shoppers, "customer_id", hot_keys(lines.select("customer_id"), "customer_id")
+    )
     total = round_cents(F.col("unit_price").try_cast(_EXACT) * F.col("quantity"))
     return joined.select(
         F.format_string(TRANSACTION_ID_FORMAT, F.col("line_id")).alias("transaction_id"),
