@@ -22,10 +22,17 @@ from shopstream.session import run_folder, use_utc
 from shopstream.sources.archive import read_archive as read_archive_folder
 from shopstream.sources.tables import read_table, spread, stream_table
 from shopstream.streaming.archive import start_archive
-from shopstream.streaming.control import await_queries
+from shopstream.streaming.control import (
+    ARCHIVE_INTERVAL,
+    METRICS_INTERVAL,
+    await_queries,
+    batch_progress,
+    progress_table,
+)
+from shopstream.streaming.control import stop_queries as stop_all
 from shopstream.streaming.dashboard import start_realtime_dashboard
 from shopstream.streaming.live import parse_stream as parse_live
-from shopstream.streaming.metrics import read_update_log, start_metrics
+from shopstream.streaming.metrics import CONSOLE_ROWS, read_update_log, start_metrics
 
 TOPIC_TABLE = "txn_messages"
 
@@ -208,3 +215,106 @@ def realtime_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     dashboard.await_termination()
     return windows.latest_updates(read_update_log(spark, f"{run}/metrics"))
+
+
+# --- console view, trigger policy and stopping ----------------------------------
+
+AVAILABLE_NOW = "available now"
+
+
+def console_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live window metrics printed to the console in update mode, over all available records.
+
+    Each micro-batch prints up to ten of the groups it changed, untruncated.
+    Returns one row per micro-batch: the rows it read, the groups it changed,
+    how many of them were printed, and the watermark.
+    """
+    live = parse_live(topic_records(spark, data_dir))
+    run = run_folder(spark, "console")
+    query = start_metrics(windows.category_window_metrics(live), "console", f"{run}/checkpoint", None, None)
+    await_queries([query])
+    return progress_table(spark, [("metrics", AVAILABLE_NOW, query)]).withColumn(
+        "shown_rows", F.least(F.col("changed_rows"), F.lit(CONSOLE_ROWS))
+    )
+
+
+def _dashboard_on_live_triggers(spark: SparkSession, data_dir: str, label: str):
+    run = run_folder(spark, label)
+    return start_realtime_dashboard(
+        topic_records(spark, data_dir),
+        archive_path=f"{run}/archive",
+        archive_checkpoint=f"{run}/checkpoints/archive",
+        metrics_checkpoint=f"{run}/checkpoints/metrics",
+        metrics_sink="updates",
+        metrics_path=f"{run}/metrics",
+        archive_interval=ARCHIVE_INTERVAL,
+        metrics_interval=METRICS_INTERVAL,
+    )
+
+
+def trigger_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard on its live triggers, and a backfill run once over all records.
+
+    The archive runs a micro-batch every 30 seconds and the metrics every 10
+    seconds; both process everything present and are then stopped. The
+    backfill archive uses the available-now trigger and stops by itself.
+    Returns the micro-batches of the three queries, labelled with their trigger.
+    """
+    dashboard = _dashboard_on_live_triggers(spark, data_dir, "triggers")
+    try:
+        for query in dashboard.queries:
+            query.processAllAvailable()
+    finally:
+        dashboard.stop()
+    backfill = run_folder(spark, "backfill-archive")
+    query = start_archive(
+        parse_live(topic_records(spark, data_dir)), f"{backfill}/data", f"{backfill}/checkpoint", interval=None
+    )
+    await_queries([query])
+    return progress_table(
+        spark,
+        [
+            ("archive", ARCHIVE_INTERVAL, dashboard.archive),
+            ("metrics", METRICS_INTERVAL, dashboard.metrics),
+            ("backfill archive", AVAILABLE_NOW, query),
+        ],
+    )
+
+
+def stop_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start the dashboard, let it process every available record, then stop both queries.
+
+    Stopping goes on through every query even when one fails to stop. One row
+    per query: whether it was active before and after the stop, its
+    micro-batches and input rows, and the stop or query error (NULL if none).
+    """
+    dashboard = _dashboard_on_live_triggers(spark, data_dir, "stop")
+    roles = {"archive": dashboard.archive, "metrics": dashboard.metrics}
+    try:
+        for query in dashboard.queries:
+            query.processAllAvailable()
+    finally:
+        active_before = {role: query.isActive for role, query in roles.items()}
+        stop_error = None
+        try:
+            stop_all(dashboard.queries)
+        except RuntimeError as err:
+            stop_error = str(err)
+    rows = []
+    for role, query in roles.items():
+        failure = query.exception()
+        progress = batch_progress(query)
+        rows.append(
+            (
+                role,
+                active_before[role],
+                query.isActive,
+                len(progress),
+                sum(p.get("numInputRows", 0) for p in progress),
+                str(failure) if failure is not None else stop_error,
+            )
+        )
+    return spark.createDataFrame(
+        rows,
+        "query string, active_before_stop boolean, active_after_stop boolean, batches long, input_rows long, error string",
+    )

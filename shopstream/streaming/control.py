@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 # Micro-batch intervals: the archive every 30 seconds, the metrics every 10.
@@ -49,3 +51,49 @@ def await_queries(queries: Iterable[StreamingQuery], timeout: float | None = Non
     except Exception:
         stop_queries(queries)
         raise
+
+
+# One row per micro-batch of a query: its label, the trigger it ran on, the
+# batch id, input rows, state rows changed (NULL for a stateless query) and
+# the event-time watermark in force (NULL without one).
+PROGRESS_SCHEMA = (
+    "query string, trigger string, batch_id long, input_rows long, changed_rows long, watermark timestamp"
+)
+
+
+def progress_rows(label: str, trigger: str, query: StreamingQuery) -> list[tuple]:
+    """The retained micro-batch progress of ``query`` as PROGRESS_SCHEMA tuples.
+
+    Spark keeps the most recent progress updates of each query
+    (``spark.sql.streaming.numRecentProgressUpdates``), so this is small
+    metadata whatever the data size.
+    """
+    rows = {}
+    for progress in batch_progress(query):
+        operators = progress.get("stateOperators") or []
+        changed = sum(op.get("numRowsUpdated", 0) for op in operators) if operators else None
+        watermark = (progress.get("eventTime") or {}).get("watermark")
+        rows[progress["batchId"]] = (
+            label, trigger, progress["batchId"], progress.get("numInputRows", 0), changed, watermark
+        )
+    return list(rows.values())
+
+
+def batch_progress(query: StreamingQuery) -> list:
+    """The retained progress updates of ``query``, one per micro-batch.
+
+    While a query waits for data, Spark also reports idle progress updates
+    that repeat the last batch id; the last update of each batch id is kept.
+    """
+    latest = {}
+    for progress in query.recentProgress:
+        latest[progress["batchId"]] = progress
+    return [latest[batch] for batch in sorted(latest)]
+
+
+def progress_table(spark: SparkSession, queries: Iterable[tuple[str, str, StreamingQuery]]) -> DataFrame:
+    """Micro-batch progress of several (label, trigger, query) triples, in one small frame."""
+    rows = [row for label, trigger, query in queries for row in progress_rows(label, trigger, query)]
+    text_schema = PROGRESS_SCHEMA.replace("watermark timestamp", "watermark string")
+    frame = spark.createDataFrame(rows, text_schema)
+    return frame.withColumn("watermark", F.col("watermark").try_cast("timestamp"))

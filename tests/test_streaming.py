@@ -232,3 +232,28 @@ def test_console_sink_runs_in_update_mode(spark, scratch):
     progress = [p for p in query.recentProgress if p["numInputRows"] > 0]
     assert [p["numInputRows"] for p in progress] == [2, 1]
     assert "console" in progress[0]["sink"]["description"].lower()
+
+
+def test_console_trigger_and_stop_jobs_read_every_record(spark, small_dir):
+    from shopstream.plans import live
+
+    records = spark.read.parquet(f"{small_dir}/txn_messages.parquet").count()
+    shown = live.console_sink(spark, small_dir).collect()
+    assert sum(r.input_rows for r in shown) == records
+    assert all(r.shown_rows == min(10, r.changed_rows) for r in shown)
+    triggers = live.trigger_policy(spark, small_dir).collect()
+    per_query = {}
+    for r in triggers:
+        per_query.setdefault((r.query, r.trigger), 0)
+        per_query[(r.query, r.trigger)] += r.input_rows
+    assert per_query == {
+        ("archive", "30 seconds"): records,
+        ("metrics", "10 seconds"): records,
+        ("backfill archive", "available now"): records,
+    }
+    stopped = {r.query: r for r in live.stop_queries(spark, small_dir).collect()}
+    assert set(stopped) == {"archive", "metrics"}
+    for r in stopped.values():
+        assert r.active_before_stop and not r.active_after_stop and r.error is None
+        assert r.input_rows == records and r.batches >= 1
+    assert not spark.streams.active
