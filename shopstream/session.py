@@ -67,8 +67,19 @@ def saved_copy(df, label: str):
     return spark.read.parquet(path)
 
 
+# Window-metric state in RocksDB: off the JVM heap, with changelog checkpoints,
+# so large state neither pressures executor memory nor rewrites whole
+# snapshots every micro-batch.
+STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(app_name: str = "shopstream", master: str | None = None) -> SparkSession:
-    """A session with the settings the jobs expect: UTC, adaptive execution, no UI."""
+    """A session with the settings the jobs expect: UTC, adaptive execution, RocksDB state, no UI."""
     builder = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
@@ -77,6 +88,8 @@ def build_session(app_name: str = "shopstream", master: str | None = None) -> Sp
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
+    for key, value in STATE_STORE_SETTINGS.items():
+        builder = builder.config(key, value)
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

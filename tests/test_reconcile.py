@@ -74,6 +74,7 @@ def test_retries_match_a_brute_force_check_across_chunk_boundaries(spark):
         offset, n = start, 0
         while n < count:
             time = base + dt.timedelta(seconds=rng.randrange(600))
+            # Made-up payloads, some deliberately empty or not UTF-8.
             value = rng.choice([payload(rng.randrange(1000)), None, b"", b"\xff\xfe"])
             records.append((partition, offset, time, value))
             n += 1
