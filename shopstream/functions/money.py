@@ -44,3 +44,18 @@ def money_average(amount: Column | str, rows: Column | None = None) -> Column:
     amount = _col(amount)
     divisor = F.count(amount) if rows is None else rows
     return F.when(divisor > 0, money_sum(amount) / divisor.cast(T.DoubleType()))
+
+
+def weighted_money_sum(amount: Column | str, weight: Column | str) -> Column:
+    """Aggregate: exact sum of ``amount`` times an integer ``weight``, as a DOUBLE.
+
+    For rows that stand for several equal rows (a count of copies); like
+    ``money_sum``, a value without decimal form switches the group to doubles.
+    """
+    amount = _col(amount)
+    weight = _col(weight)
+    cents = to_cents(amount)
+    without_decimal_form = F.count_if(amount.isNotNull() & cents.isNull())
+    return F.when(without_decimal_form > 0, F.sum(amount * weight)).otherwise(
+        F.sum(cents * weight.cast(T.DecimalType(18, 0))).cast(T.DoubleType())
+    )

@@ -137,6 +137,11 @@ def feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.feed_quality(parse_feed_lines_with_flags(lines))
 
 
+def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per transaction date: cleaned rows and revenue, and how much of them repeats a record."""
+    return quality.duplicate_transactions(clean_transactions(spark, data_dir))
+
+
 def record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed rows before and after cleaning, in one row."""
     return quality.record_counts(read_transactions(spark, data_dir))

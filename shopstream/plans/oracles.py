@@ -102,6 +102,7 @@ QUERY_FILES = {
     "project_summary": "project_summary.sql",
     "record_counts": "record_counts.sql",
     "feed_quality": "feed_quality.sql",
+    "duplicate_transactions": "duplicate_transactions.sql",
     "status_distribution": "status_distribution.sql",
     "prepare_transactions": "processed_transactions.sql",
     "write_processed": "processed_transactions.sql",

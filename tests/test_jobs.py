@@ -189,6 +189,7 @@ SORTED_JOBS = [
     "top_categories",
     "archive_sales_performance",
     "daily_archive_vs_feed",
+    "duplicate_transactions",
     "topic_retries",
 ]
 

@@ -142,3 +142,26 @@ def test_late_contributions_list_only_windows_the_live_run_lacks(spark):
         ("Books", 1, 0, 1, 9.99, 0.0, 9.99, 2),
         ("Toys", 2, 2, 0, 5.0, 4.0, 1.0, 0),
     ]
+
+
+def test_duplicate_transactions_count_repeats_and_agree_with_the_daily_report(spark):
+    from shopstream.operators import quality, reports
+
+    rows = [
+        valid(),
+        valid(),  # an exact repeat
+        valid(transaction_date="2024-01-15T10:30:00Z"),  # the same time written another way
+        valid(transaction_id=None, total_amount=0.1),
+        valid(transaction_id=None, total_amount=0.1),  # a repeat without an id: no order
+        valid(transaction_id="TXN_002", total_amount=0.2),
+        valid(transaction_id="TXN_003", transaction_date="bad", total_amount=3.0),
+        valid(transaction_id="TXN_003", transaction_date="bad", total_amount=3.0, status="Completed"),
+    ]
+    clean = cleaning.prepare(transactions(spark, rows))
+    got = [tuple(r) for r in quality.duplicate_transactions(clean).collect()]
+    assert got == [
+        (None, 1, 1, 0, 0, 3.0, 0.0, 3.0),
+        (dt.date(2024, 1, 15), 6, 3, 3, 2, 150.4, 100.1, 50.3),
+    ]
+    daily = {r.transaction_date: r.daily_revenue for r in reports.sales_performance(clean).collect()}
+    assert {r[0]: r[5] for r in got} == daily
