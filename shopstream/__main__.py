@@ -4,6 +4,8 @@ Jobs:
 
 * ``batch DATA_DIR [--out DIR]`` -- processed table and the six reports.
 * ``views REPORT_ROOT`` -- print the sorted top-N view of each saved report.
+* ``audit DATA_DIR [--out DIR]`` -- feed quality, repeated records, archive
+  against feed and producer retries, one Parquet folder each.
 * ``produce DATA_DIR [--servers HOST:PORT] [--topic T] [--landing DIR]`` --
   build messages from order lines and publish them.
 * ``dashboard --archive DIR --checkpoints DIR [--servers ...] [--landing DIR]``
@@ -14,7 +16,7 @@ from __future__ import annotations
 
 import argparse
 
-from shopstream.plans import batch, producer
+from shopstream.plans import audits, batch, producer
 from shopstream.session import build_session, use_utc
 from shopstream.sources.topic import DEFAULT_SERVERS, DEFAULT_TOPIC, read_kafka, read_topic_files
 from shopstream.streaming.control import ARCHIVE_INTERVAL, METRICS_INTERVAL
@@ -33,6 +35,10 @@ def main(argv: list[str] | None = None) -> None:
     views = jobs.add_parser("views", help="top-N views of saved reports")
     views.add_argument("report_root")
 
+    audit = jobs.add_parser("audit", help="data-quality and reconciliation audits")
+    audit.add_argument("data_dir")
+    audit.add_argument("--out")
+
     produce = jobs.add_parser("produce", help="publish messages built from order lines")
     produce.add_argument("data_dir")
     produce.add_argument("--servers")
@@ -61,6 +67,8 @@ def main(argv: list[str] | None = None) -> None:
         for name, view in batch.report_views(spark, args.report_root).items():
             print(name)
             view.show(100, truncate=False)
+    elif args.job == "audit":
+        audits.write_audits(spark, args.data_dir, args.out).show(truncate=False)
     elif args.job == "produce":
         published = producer.transactions_to_messages(
             spark, args.data_dir, args.servers, args.topic, args.landing

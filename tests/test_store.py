@@ -59,3 +59,12 @@ def test_empty_feed_writes_six_empty_reports(spark, scratch):
     write_reports(reports.build_reports(df), root)
     summary = {r.report: (r.row_count, r.revenue) for r in batch.report_summary(spark, root).collect()}
     assert summary == {name: (0, None) for name in reports.REPORT_NAMES}
+
+
+def test_audits_write_one_folder_each(spark, small_dir, scratch):
+    from shopstream.plans import audits
+
+    summary = {r.audit: r.row_count for r in audits.write_audits(spark, small_dir, f"{scratch}/audit").collect()}
+    assert set(summary) == set(audits.AUDITS) == set(os.listdir(f"{scratch}/audit"))
+    for name, job in audits.AUDITS.items():
+        assert summary[name] == job(spark, small_dir).count() > 0
