@@ -12,6 +12,10 @@ partition is cut into fixed ranges of offsets ("chunks") and the last record
 of every chunk is also copied into the next chunk, so the comparison runs per
 (partition, chunk) in bounded tasks after a single shuffle, and no pair across
 a chunk boundary is missed.
+
+Payloads are compared by their SHA-256 digest, and the few fields the summary
+needs are decoded before the shuffle. A record then crosses the network as
+about 80 bytes instead of its whole payload.
 """
 
 from __future__ import annotations
@@ -27,12 +31,31 @@ from shopstream.operators.messages import decode_payload
 CHUNK_BITS = 20
 
 
-def flag_retries(records: DataFrame, chunk_bits: int = CHUNK_BITS) -> DataFrame:
+def retry_fingerprints(records: DataFrame) -> DataFrame:
+    """Per record: partition, offset, timestamp, the payload digest and the decoded order fields.
+
+    ``payload_digest`` is the 32-byte SHA-256 of the payload (NULL for a NULL
+    payload); ``transaction_id``, ``status`` and ``total_amount`` come from the
+    payload, NULL when it is not a valid UTF-8 JSON object.
+    """
+    return records.select(
+        "partition",
+        "offset",
+        "timestamp",
+        F.unhex(F.sha2(F.col("value"), 256)).alias("payload_digest"),
+        F.inline(F.array(decode_payload(F.col("value")))),
+    ).select("partition", "offset", "timestamp", "payload_digest", "transaction_id", "status", "total_amount")
+
+
+def flag_retries(
+    records: DataFrame, chunk_bits: int = CHUNK_BITS, payload: str = "payload_digest"
+) -> DataFrame:
     """Every record with ``is_retry``: it repeats the record at the previous offset.
 
-    A retry has the previous offset of the same partition, the same payload
-    bytes (two NULL payloads count as the same) and the same record time.
-    Keeps all input columns.
+    A retry has the previous offset of the same partition, the same
+    ``payload`` (two NULL payloads count as the same) and the same record
+    time. ``payload`` is a digest column (``retry_fingerprints``) or the raw
+    ``value``. Keeps all input columns.
     """
     offset = F.col("offset")
     last_position = (1 << chunk_bits) - 1
@@ -44,10 +67,10 @@ def flag_retries(records: DataFrame, chunk_bits: int = CHUNK_BITS) -> DataFrame:
         F.explode(F.when(last_in_chunk, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))),
     ).withColumn("_chunk", own_chunk + F.col("_shift"))
     before = Window.partitionBy("partition", "_chunk").orderBy("offset")
-    previous = {name: F.lag(name).over(before) for name in ("offset", "value", "timestamp")}
+    previous = {name: F.lag(name).over(before) for name in ("offset", payload, "timestamp")}
     is_retry = F.coalesce(
         (previous["offset"] == offset - 1)
-        & previous["value"].eqNullSafe(F.col("value"))
+        & previous[payload].eqNullSafe(F.col(payload))
         & (previous["timestamp"] == F.col("timestamp")),
         F.lit(False),
     )
@@ -61,17 +84,11 @@ def flag_retries(records: DataFrame, chunk_bits: int = CHUNK_BITS) -> DataFrame:
 def retry_summary(flagged: DataFrame) -> DataFrame:
     """Per topic partition: records, retries, and the completed orders and revenue they repeat.
 
-    Only retried payloads are decoded. Ordered by partition.
+    Input: ``flag_retries`` over ``retry_fingerprints``. Ordered by partition.
     """
-    decoded = flagged.select(
-        "partition",
-        "offset",
-        "is_retry",
-        F.inline(F.array(F.when(F.col("is_retry"), decode_payload(F.col("value"))))),
-    )
     repeated_order = F.col("is_retry") & (F.col("status") == "completed")
     return (
-        decoded.groupBy("partition")
+        flagged.groupBy("partition")
         .agg(
             F.count(F.lit(1)).alias("records"),
             F.count_if(F.col("is_retry")).alias("retried_records"),

@@ -168,7 +168,7 @@ def topic_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: records, producer retries, and the completed orders they repeat."""
     use_utc(spark)
     records = read_table(spark, data_dir, TOPIC_TABLE).select("partition", "offset", "timestamp", "value")
-    return retries.retry_summary(retries.flag_retries(records))
+    return retries.retry_summary(retries.flag_retries(retries.retry_fingerprints(records)))
 
 
 def category_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,8 +93,10 @@ def test_retries_match_a_brute_force_check_across_chunk_boundaries(spark):
     assert any(want.values()) and not all(want.values())
     df = topic(spark, records)
     for bits in (0, 1, 2, 3, 20):
-        got = {(r.partition, r.offset): r.is_retry for r in retries.flag_retries(df, bits).collect()}
+        got = {(r.partition, r.offset): r.is_retry for r in retries.flag_retries(df, bits, "value").collect()}
         assert got == want, bits
+        digests = retries.flag_retries(retries.retry_fingerprints(df), bits)
+        assert {(r.partition, r.offset): r.is_retry for r in digests.collect()} == want, bits
 
 
 def test_retry_summary_counts_repeated_completed_orders(spark):
@@ -111,7 +113,8 @@ def test_retry_summary_counts_repeated_completed_orders(spark):
         (1, 5, t, payload(3, amount=0.1)),  # a second retry of the same payload
         (1, 6, t + dt.timedelta(seconds=1), payload(3, amount=0.1)),  # resent later: not a retry
     ]
-    got = [tuple(r) for r in retries.retry_summary(retries.flag_retries(topic(spark, records))).collect()]
+    flagged = retries.flag_retries(retries.retry_fingerprints(topic(spark, records)))
+    got = [tuple(r) for r in retries.retry_summary(flagged).collect()]
     assert got == [(0, 6, 3, 1, 10.0, 7, 12), (1, 4, 2, 2, 0.2, 3, 6)]
 
 
