@@ -49,6 +49,12 @@ def main(argv: list[str] | None = None) -> None:
     dash.add_argument("--servers", default=DEFAULT_SERVERS)
     dash.add_argument("--topic", default=DEFAULT_TOPIC)
     dash.add_argument("--starting-offsets", default="latest")
+    dash.add_argument(
+        "--max-offsets-per-trigger", help="cap on records per micro-batch, so a backfill runs in bounded batches"
+    )
+    dash.add_argument(
+        "--min-partitions", help="at least this many Spark tasks per batch; splits large topic partitions"
+    )
     dash.add_argument("--landing", help="replay Parquet records from this folder instead of Kafka")
     dash.add_argument("--archive", required=True)
     dash.add_argument("--checkpoints", required=True)
@@ -78,7 +84,17 @@ def main(argv: list[str] | None = None) -> None:
         if args.landing:
             records = read_topic_files(spark, args.landing)
         else:
-            records = read_kafka(spark, args.servers, args.topic, args.starting_offsets)
+            limits = {
+                "maxOffsetsPerTrigger": args.max_offsets_per_trigger,
+                "minPartitions": args.min_partitions,
+            }
+            records = read_kafka(
+                spark,
+                args.servers,
+                args.topic,
+                args.starting_offsets,
+                **{key: value for key, value in limits.items() if value},
+            )
         board = start_realtime_dashboard(
             records,
             archive_path=args.archive,
