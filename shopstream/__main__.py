@@ -63,6 +63,9 @@ def main(argv: list[str] | None = None) -> None:
     dash.add_argument("--archive-interval", default=ARCHIVE_INTERVAL)
     dash.add_argument("--metrics-interval", default=METRICS_INTERVAL)
     dash.add_argument("--partition-archive-by-date", action="store_true")
+    dash.add_argument(
+        "--archive-retry-horizon", help="drop producer retries from the archive, remembering records this long"
+    )
 
     args = parser.parse_args(argv)
     spark = build_session()
@@ -105,6 +108,7 @@ def main(argv: list[str] | None = None) -> None:
             archive_interval=args.archive_interval,
             metrics_interval=args.metrics_interval,
             partition_archive_by_date=args.partition_archive_by_date,
+            archive_retry_horizon=args.archive_retry_horizon,
         )
         try:
             board.await_termination()

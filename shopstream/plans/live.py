@@ -31,6 +31,7 @@ from shopstream.streaming.control import (
 )
 from shopstream.streaming.control import stop_queries as stop_all
 from shopstream.streaming.dashboard import start_realtime_dashboard
+from shopstream.streaming.live import drop_producer_retries
 from shopstream.streaming.live import parse_stream as parse_live
 from shopstream.streaming.metrics import CONSOLE_ROWS, read_update_log, start_metrics
 
@@ -122,6 +123,23 @@ def run_archive(
     return f"{run}/data"
 
 
+def archive_without_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive with producer retries dropped in the stream, read back in batch.
+
+    One row per completed message, where a message is a distinct (payload,
+    record time); the plain archive keeps every retry as another order.
+    """
+    run = run_folder(spark, "archive-without-retries")
+    query = start_archive(
+        parse_live(drop_producer_retries(topic_records(spark, data_dir))),
+        f"{run}/data",
+        f"{run}/checkpoint",
+        interval=None,
+    )
+    await_queries([query])
+    return read_archive_folder(spark, f"{run}/data")
+
+
 def archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Parquet archive of completed messages, read back in batch."""
     return read_archive_folder(spark, run_archive(spark, data_dir))

@@ -132,6 +132,7 @@ QUERY_FILES = {
     "archive_sales_performance": "archive_sales_performance.sql",
     "daily_archive_vs_feed": "daily_archive_vs_feed.sql",
     "topic_retries": "topic_retries.sql",
+    "archive_without_retries": "archive_without_retries.sql",
 }
 
 

@@ -257,3 +257,56 @@ def test_console_trigger_and_stop_jobs_read_every_record(spark, small_dir):
         assert r.active_before_stop and not r.active_after_stop and r.error is None
         assert r.input_rows == records and r.batches >= 1
     assert not spark.streams.active
+
+
+def land_records(spark, folder, batches):
+    """Write each batch of (payload, record time) as one Parquet file, in batch order."""
+    for i, batch in enumerate(batches):
+        before = set(glob.glob(os.path.join(folder, "*.parquet")))
+        spark.createDataFrame(batch, ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        for path in set(glob.glob(os.path.join(folder, "*.parquet"))) - before:
+            os.utime(path, (1_000_000_000 + 10 * i, 1_000_000_000 + 10 * i))
+
+
+def test_archive_drops_retries_across_micro_batches_within_the_horizon(spark, scratch):
+    from shopstream.streaming.live import drop_producer_retries
+
+    a, b, c, d, e, f = (payload(float(n + 1), n) for n in range(6))
+    batches = [
+        [(a, at(10, 0, 0)), (b, at(10, 0, 5))],
+        [(a, at(10, 0, 0)), (c, at(16, 30, 0))],  # a retry of a in the next micro-batch
+        [(e, at(16, 31, 0)), (c, at(16, 30, 0))],  # a retry of c
+        # d is more than six hours behind the newest record: dropped as late.
+        [(d, at(10, 20, 0)), (f, at(16, 29, 0))],
+    ]
+    landing = os.path.join(scratch, "landing")
+    land_records(spark, landing, batches)
+    records = read_topic_files(spark, landing, schema=ENVELOPE_SCHEMA, max_files_per_trigger=1)
+    live = parse_stream(drop_producer_retries(records, "6 hours"))
+    await_queries([start_archive(live, f"{scratch}/archive", f"{scratch}/checkpoint", None)])
+    got = sorted(r.total_amount for r in read_archive(spark, f"{scratch}/archive").collect())
+    assert got == [1.0, 2.0, 3.0, 5.0, 6.0]
+    # On a batch frame it is a plain exact deduplication.
+    every = spark.createDataFrame([r for batch in batches for r in batch], ENVELOPE_SCHEMA)
+    assert drop_producer_retries(every).count() == 6
+
+
+def test_dashboard_archive_can_drop_retries_while_metrics_keep_them(spark, scratch):
+    a, b = payload(1.0, 0), payload(2.0, 1)
+    landing = os.path.join(scratch, "landing")
+    land_records(spark, landing, [[(a, at(10, 0, 0)), (a, at(10, 0, 0)), (b, at(10, 0, 5))]])
+    board = start_realtime_dashboard(
+        read_topic_files(spark, landing, schema=ENVELOPE_SCHEMA),
+        archive_path=f"{scratch}/archive",
+        archive_checkpoint=f"{scratch}/checkpoints/archive",
+        metrics_checkpoint=f"{scratch}/checkpoints/metrics",
+        metrics_sink="updates",
+        metrics_path=f"{scratch}/metrics",
+        archive_interval=None,
+        metrics_interval=None,
+        archive_retry_horizon="6 hours",
+    )
+    board.await_termination()
+    assert read_archive(spark, f"{scratch}/archive").count() == 2
+    window = latest_updates(read_update_log(spark, f"{scratch}/metrics")).where("window_start = '2024-01-15 10:00:00'")
+    assert [r.order_count for r in window.collect()] == [3]
