@@ -49,12 +49,14 @@ def assemble_transactions(
     """One transaction per order line whose customer and product both exist.
 
     Lines are joined on the formatted ids (inner joins, so unknown and NULL
-    numbers drop out, and repeated lines stay repeated). Both joins are
-    salted lookup joins: keys of a very busy customer or a best-selling
-    product are spread over several tasks. Their hot keys are counted on the
-    order lines' id columns alone. Spark chooses each join's strategy from
-    table sizes: a small catalog is broadcast, a large customer table is
-    shuffled. ``carry`` names extra order-line columns to keep at the end.
+    numbers drop out, and repeated lines stay repeated). The customer table
+    grows with the orders and one customer can place a large share of them,
+    so that join is a salted lookup join: a very busy customer's lines are
+    spread over several tasks, its hot keys counted on the customer column
+    alone. The product catalog is a lookup table: Spark broadcasts it when its
+    size check allows, and otherwise adaptive execution splits a hot
+    product's partition. ``carry`` names extra order-line columns to keep at
+    the end.
     """
     lines = order_lines.select(
         "line_id",
@@ -72,7 +74,7 @@ def assemble_transactions(
         F.col("category").alias("product_category"),
     )
     shoppers = customers.select("customer_id", F.col("country").alias("customer_country"))
-    with_products = salted_lookup_join(lines, catalog, "product_id", hot_keys(lines.select("product_id"), "product_id"))
+    with_products = lines.join(catalog, "product_id")
     joined = salted_lookup_join(
         with_products, shoppers, "customer_id", hot_keys(lines.select("customer_id"), "customer_id")
     )
