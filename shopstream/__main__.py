@@ -63,12 +63,15 @@ def main(argv: list[str] | None = None) -> None:
     dash.add_argument("--archive-interval", default=ARCHIVE_INTERVAL)
     dash.add_argument("--metrics-interval", default=METRICS_INTERVAL)
     dash.add_argument("--partition-archive-by-date", action="store_true")
+    dash.add_argument(
+        "--rocksdb-state", action="store_true", help="keep stream state in RocksDB, off the JVM heap"
+    )
     dash.add_argument(
         "--archive-retry-horizon", help="drop producer retries from the archive, remembering records this long"
     )
 
     args = parser.parse_args(argv)
-    spark = build_session()
+    spark = build_session(large_state=getattr(args, "rocksdb_state", False))
     use_utc(spark)
     if args.job == "batch":
         batch.batch_reports(spark, args.data_dir, args.out).show(truncate=False)

@@ -67,9 +67,10 @@ def saved_copy(df, label: str):
     return spark.read.parquet(path)
 
 
-# Window-metric state in RocksDB: off the JVM heap, with changelog checkpoints,
-# so large state neither pressures executor memory nor rewrites whole
-# snapshots every micro-batch.
+# Stream state in RocksDB: off the JVM heap, with changelog checkpoints, so
+# large state (such as the archive's retry fingerprints over many hours)
+# neither pressures executor memory nor rewrites whole snapshots every
+# micro-batch. Window metrics alone keep little state and do not need it.
 STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -78,8 +79,14 @@ STATE_STORE_SETTINGS = {
 }
 
 
-def build_session(app_name: str = "shopstream", master: str | None = None) -> SparkSession:
-    """A session with the settings the jobs expect: UTC, adaptive execution, RocksDB state, no UI."""
+def build_session(
+    app_name: str = "shopstream", master: str | None = None, large_state: bool = False
+) -> SparkSession:
+    """A session with the settings the jobs expect: UTC, adaptive execution, no UI.
+
+    ``large_state`` keeps stream state in RocksDB (``STATE_STORE_SETTINGS``).
+    The state store is fixed when a query first starts from its checkpoint.
+    """
     builder = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
@@ -88,8 +95,9 @@ def build_session(app_name: str = "shopstream", master: str | None = None) -> Sp
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
-    for key, value in STATE_STORE_SETTINGS.items():
-        builder = builder.config(key, value)
+    if large_state:
+        for key, value in STATE_STORE_SETTINGS.items():
+            builder = builder.config(key, value)
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
