@@ -115,3 +115,24 @@ def late_contributions(live: DataFrame, backfill: DataFrame) -> DataFrame:
         )
         .orderBy("window_start", F.col("product_category").asc_nulls_first())
     )
+
+
+def retry_inflation(with_retries: DataFrame, without_retries: DataFrame) -> DataFrame:
+    """Per window and category: how much producer retries inflate the window metrics.
+
+    ``with_retries`` are the metrics over every completed record, as the live
+    view counts them; ``without_retries`` the same over one record per
+    (payload, record time). The comparison is the one ``late_contributions``
+    makes, with columns named for what they mean here. Only windows where
+    the two differ are listed.
+    """
+    names = {
+        "backfill_orders": "orders",
+        "live_orders": "orders_without_retries",
+        "dropped_orders": "repeated_orders",
+        "backfill_revenue": "revenue",
+        "live_revenue": "revenue_without_retries",
+        "dropped_revenue": "repeated_revenue",
+        "dropped_items": "repeated_items",
+    }
+    return late_contributions(without_retries, with_retries).withColumnsRenamed(names)

@@ -189,6 +189,19 @@ def topic_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     return retries.retry_summary(retries.flag_retries(retries.retry_fingerprints(records)))
 
 
+def window_retry_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per window and category: orders, revenue and items that producer retries add to the live view.
+
+    Both sides are the window metrics recomputed in batch over the whole
+    topic, once over every completed record and once with retries dropped.
+    """
+    use_utc(spark)
+    records = spread(read_table(spark, data_dir, TOPIC_TABLE))
+    every = windows.category_window_metrics(parse_live(records), delay=None)
+    once = windows.category_window_metrics(parse_live(drop_producer_retries(records)), delay=None)
+    return reconcile.retry_inflation(every, once)
+
+
 def category_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live window metrics per category, watermarked, in update mode; the final rows."""
     live = parse_live(topic_records(spark, data_dir))

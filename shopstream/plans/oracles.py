@@ -70,6 +70,41 @@ SELECT transaction_id, customer_id, product_id, quantity, unit_price, total_amou
 FROM ({FLASH_SALE_SQL}) AS sold
 """
 
+# Revenue, orders and items per window and category over a source of completed records.
+WINDOW_SUMS_TEMPLATE = """
+SELECT window_start, product_category,
+    CASE WHEN count_if(isnan(total_amount) OR isinf(total_amount)) > 0 THEN sum(total_amount)
+         ELSE CAST(sum(try_cast(total_amount AS DECIMAL(18,2))) AS DOUBLE) END AS revenue,
+    count(transaction_id) AS order_count,
+    CAST(sum(quantity) AS BIGINT) AS items
+FROM (
+    SELECT *, time_bucket(INTERVAL '30 seconds', "timestamp", TIMESTAMPTZ '1970-01-01 00:00:00+00') - i * INTERVAL '30 seconds' AS window_start
+    FROM ({source}) AS source, (VALUES (0), (1)) AS shifts(i)
+) AS expanded
+GROUP BY window_start, product_category
+"""
+
+# Windows whose metrics over every completed record differ from those over one
+# record per (payload, record time): what producer retries add.
+WINDOW_RETRY_INFLATION_SQL = f"""
+SELECT e.window_start, e.window_start + INTERVAL '1 minute' AS window_end, e.product_category,
+    e.order_count AS orders,
+    coalesce(o.order_count, 0) AS orders_without_retries,
+    e.order_count - coalesce(o.order_count, 0) AS repeated_orders,
+    coalesce(e.revenue, 0.0) AS revenue,
+    coalesce(o.revenue, 0.0) AS revenue_without_retries,
+    coalesce(e.revenue, 0.0) - coalesce(o.revenue, 0.0) AS repeated_revenue,
+    coalesce(e.items, 0) - coalesce(o.items, 0) AS repeated_items
+FROM ({WINDOW_SUMS_TEMPLATE.format(source="SELECT * FROM live")}) AS e
+LEFT JOIN ({WINDOW_SUMS_TEMPLATE.format(source="{once}")}) AS o
+    ON o.window_start = e.window_start AND o.product_category IS NOT DISTINCT FROM e.product_category
+WHERE o.window_start IS NULL
+   OR o.order_count <> e.order_count
+   OR o.items IS DISTINCT FROM e.items
+   OR o.revenue IS DISTINCT FROM e.revenue
+ORDER BY e.window_start, e.product_category NULLS FIRST
+"""
+
 # Report row counts only.
 REPORT_COUNTS_SQL_TEMPLATE = "SELECT report, row_count FROM ({summary}) AS summary"
 
@@ -158,6 +193,9 @@ def oracle_queries() -> dict[str, str]:
     statements["is_weekend"] = IS_WEEKEND_SQL
     statements["apply_flash_sale"] = FLASH_SALE_SQL
     statements["add_event_metadata"] = EVENT_METADATA_SQL
+    statements["window_retry_inflation"] = WINDOW_RETRY_INFLATION_SQL.replace(
+        "{once}", sql_file("archive_without_retries.sql")
+    )
     statements["write_reports"] = REPORT_COUNTS_SQL_TEMPLATE.format(
         summary=sql_file("report_summary.sql")
     )

@@ -191,6 +191,7 @@ SORTED_JOBS = [
     "daily_archive_vs_feed",
     "duplicate_transactions",
     "topic_retries",
+    "window_retry_inflation",
 ]
 
 
