@@ -5,7 +5,8 @@ Jobs:
 * ``batch DATA_DIR [--out DIR]`` -- processed table and the six reports.
 * ``views REPORT_ROOT`` -- print the sorted top-N view of each saved report.
 * ``audit DATA_DIR [--out DIR]`` -- feed quality, repeated records, archive
-  against feed and producer retries, one Parquet folder each.
+  against feed, producer retries and their effect on the live windows, one
+  Parquet folder each.
 * ``produce DATA_DIR [--servers HOST:PORT] [--topic T] [--landing DIR]`` --
   build messages from order lines and publish them.
 * ``dashboard --archive DIR --checkpoints DIR [--servers ...] [--landing DIR]``

@@ -2,7 +2,8 @@
 
 The audits check the data behind the reports and the live view: feed quality
 per arrival day, repeated cleaned records, the stream archive against the
-batch feed, and producer retries in the topic. ``write_audits`` writes each
+batch feed, and producer retries in the topic and what they add to each
+live window. ``write_audits`` writes each
 audit to its own Parquet folder under one root, replacing that folder only.
 """
 
@@ -20,6 +21,7 @@ AUDITS = {
     "duplicate_transactions": batch.duplicate_transactions,
     "daily_archive_vs_feed": live.daily_archive_vs_feed,
     "topic_retries": live.topic_retries,
+    "window_retry_inflation": live.window_retry_inflation,
 }
 
 
