@@ -310,3 +310,28 @@ def test_dashboard_archive_can_drop_retries_while_metrics_keep_them(spark, scrat
     assert read_archive(spark, f"{scratch}/archive").count() == 2
     window = latest_updates(read_update_log(spark, f"{scratch}/metrics")).where("window_start = '2024-01-15 10:00:00'")
     assert [r.order_count for r in window.collect()] == [3]
+
+
+def test_progress_table_keeps_one_row_per_batch(spark):
+    from shopstream.streaming.control import progress_table
+
+    class Finished:
+        """Stands in for a stopped query: its progress updates, including an idle repeat."""
+
+        recentProgress = [
+            {"batchId": 0, "numInputRows": 5, "stateOperators": [{"numRowsUpdated": 3}], "eventTime": {}},
+            {"batchId": 1, "numInputRows": 0, "stateOperators": [{"numRowsUpdated": 0}],
+             "eventTime": {"watermark": "2024-01-15T10:00:00.000Z"}},
+            {"batchId": 1, "numInputRows": 0, "stateOperators": [{"numRowsUpdated": 0}],
+             "eventTime": {"watermark": "2024-01-15T10:00:00.000Z"}},
+        ]
+
+    class Stateless:
+        recentProgress = [{"batchId": 0, "numInputRows": 7}]
+
+    rows = [tuple(r) for r in progress_table(spark, [("metrics", "10 seconds", Finished()), ("archive", "30 seconds", Stateless())]).collect()]
+    assert rows == [
+        ("metrics", "10 seconds", 0, 5, 3, None),
+        ("metrics", "10 seconds", 1, 0, 0, dt.datetime(2024, 1, 15, 10, 0)),
+        ("archive", "30 seconds", 0, 7, None, None),
+    ]
