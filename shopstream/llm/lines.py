@@ -16,6 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .storage import stored
+
 #: One in so many lines ends a chunk, before the rule that chunks have two lines.
 CUT_EVERY = 3
 
@@ -80,7 +82,8 @@ def drop_repeated_chunks(
     chunks = kept.where(F.contains(body, F.lit("\n"))).select(
         *key, F.posexplode(chunks_of(body, cut_every)).alias("_no", "_chunk")
     )
-    first = (
+    # written before it is joined, so Spark can split the rows of a frequent chunk
+    first = stored(
         chunks.groupBy("_chunk")
         .agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_count"))
         .groupBy(F.xxhash64("_chunk").alias("_hash"))

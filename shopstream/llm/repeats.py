@@ -199,7 +199,8 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     known = docs.where("_id is not null")
     stretches = stored(known.select("_id", "_text", "text").mapInArrow(_find_stretches(window), _STRETCH))
-    shared = (
+    # counts are written before they are joined, so Spark can split the rows of a frequent symbol
+    shared = stored(
         stretches.groupBy("symbol")
         .agg(
             F.min("_id").alias("_least"), F.max("_id").alias("_most"),
@@ -209,7 +210,7 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         .select("symbol", (F.col("_one") != F.col("_other")).alias("mixed"))
     )
     again = stored(stretches.join(shared, "symbol"))
-    first = again.groupBy("all_1", "all_2").agg(F.min("_id").alias("first"))
+    first = stored(again.groupBy("all_1", "all_2").agg(F.min("_id").alias("first")))
     settled = stored(again.join(first, ["all_1", "all_2"]))
     whole = settled.where("first < _id").select(
         "_id", "_text", "start", (F.col("more") + window).alias("length")
@@ -226,7 +227,7 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         .select("_id", "_text", "w.*")
     )
     earliest = windows.groupBy("w1", "w2").agg(F.min("_id").alias("first"), F.max("_id").alias("last"))
-    single = windows.join(earliest.where("first < last"), ["w1", "w2"]).where("first < _id")
+    single = windows.join(stored(earliest.where("first < last")), ["w1", "w2"]).where("first < _id")
     return whole.unionByName(single.select("_id", "_text", "start", F.lit(window).alias("length")))
 
 

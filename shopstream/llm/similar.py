@@ -224,7 +224,7 @@ def duplicate_groups(
     )
     heads = bands.groupBy("band").agg(F.min("class").alias("head"), F.max("class").alias("last"))
     near = components(
-        bands.join(heads.where("head < last"), "band")
+        bands.join(stored(heads.where("head < last")), "band")
         .where("class != head")
         .select(F.col("class").alias("a"), F.col("head").alias("b"))
     )
