@@ -54,7 +54,7 @@ def chunks_of(text: Column, cut_every: int = CUT_EVERY) -> Column:
         )
 
     lines = F.split(text, "\n", -1)
-    return _let(
+    chunks = _let(
         _let(
             lines,
             lambda x: F.struct(
@@ -63,6 +63,7 @@ def chunks_of(text: Column, cut_every: int = CUT_EVERY) -> Column:
         ),
         cut,
     )
+    return F.when(text.isNotNull(), chunks)
 
 
 def drop_repeated_chunks(

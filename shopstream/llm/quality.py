@@ -64,8 +64,8 @@ def _repeat_words(part: Texts, hashes: np.ndarray) -> np.ndarray:
     marks = np.zeros(len(hashes), bool)
     windows = runs_of(hashes, 3)
     text = np.repeat(np.arange(len(part)), np.diff(part.word_edges))
-    if len(windows):
-        at = np.flatnonzero(text[2:] == text[:-2])
+    at = np.flatnonzero(text[2:] == text[:-2])
+    if len(at):
         keys = windows[at] + text[at].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         order = np.argsort(keys, kind="stable")
         same = keys[order][1:] == keys[order][:-1]
