@@ -68,7 +68,7 @@ def main(argv: list[str] | None = None) -> None:
         "--rocksdb-state", action="store_true", help="keep stream state in RocksDB, off the JVM heap"
     )
     dash.add_argument(
-        "--archive-retry-horizon", help="drop producer retries from the archive, remembering records this long"
+        "--archive-digests", action="store_true", help="archive payload digests, to drop producer retries on reading"
     )
 
     args = parser.parse_args(argv)
@@ -112,7 +112,7 @@ def main(argv: list[str] | None = None) -> None:
             archive_interval=args.archive_interval,
             metrics_interval=args.metrics_interval,
             partition_archive_by_date=args.partition_archive_by_date,
-            archive_retry_horizon=args.archive_retry_horizon,
+            archive_digests=args.archive_digests,
         )
         try:
             board.await_termination()

@@ -1,9 +1,9 @@
 """Reproducible money arithmetic.
 
 A plain DOUBLE sum depends on the order in which Spark adds partial sums, so
-two runs (or two engines) can disagree in the last digits. Amounts are cents,
-so they are summed as DECIMAL(18,2), which is exact and order-independent, and
-the total is turned back into a DOUBLE once. A value that has no decimal form
+two runs (or two engines) can disagree in the last digits. Amounts are
+summed as DECIMAL(24,8), which is exact and order-independent and keeps parts
+of a cent, and the total is turned back into a DOUBLE once. A value that has no decimal form
 (NaN, infinity or a magnitude beyond the decimal range) switches the group to
 IEEE double arithmetic, so NaN still makes a sum NaN, as a double sum would.
 """
@@ -14,25 +14,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CENTS = T.DecimalType(18, 2)
+EXACT = T.DecimalType(24, 8)
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def to_cents(amount: Column | str) -> Column:
-    """The amount as DECIMAL(18,2), rounded half up; NULL when it has no decimal form."""
-    return _col(amount).try_cast(CENTS)
+def to_exact(amount: Column | str) -> Column:
+    """The amount as DECIMAL(24,8), rounded half up; NULL when it has no decimal form."""
+    return _col(amount).try_cast(EXACT)
 
 
 def money_sum(amount: Column | str) -> Column:
     """Aggregate: exact sum of the non-NULL amounts as a DOUBLE (NULL when there are none)."""
     amount = _col(amount)
-    cents = to_cents(amount)
-    without_decimal_form = F.count_if(amount.isNotNull() & cents.isNull())
+    exact = to_exact(amount)
+    without_decimal_form = F.count_if(amount.isNotNull() & exact.isNull())
     return F.when(without_decimal_form > 0, F.sum(amount)).otherwise(
-        F.sum(cents).cast(T.DoubleType())
+        F.sum(exact).cast(T.DoubleType())
     )
 
 
@@ -54,8 +54,8 @@ def weighted_money_sum(amount: Column | str, weight: Column | str) -> Column:
     """
     amount = _col(amount)
     weight = _col(weight)
-    cents = to_cents(amount)
-    without_decimal_form = F.count_if(amount.isNotNull() & cents.isNull())
+    exact = to_exact(amount)
+    without_decimal_form = F.count_if(amount.isNotNull() & exact.isNull())
     return F.when(without_decimal_form > 0, F.sum(amount * weight)).otherwise(
-        F.sum(cents * weight.cast(T.DecimalType(18, 0))).cast(T.DoubleType())
+        F.sum(exact * weight.cast(T.DecimalType(10, 0))).cast(T.DoubleType())
     )

@@ -81,6 +81,17 @@ def flag_retries(
     )
 
 
+def drop_repeats(archived: DataFrame) -> DataFrame:
+    """Archived rows with ``payload_digest``, one per payload and record time, without the digest."""
+    return archived.dropDuplicates(["payload_digest", "timestamp"]).drop("payload_digest")
+
+
+def flag_repeats(archived: DataFrame) -> DataFrame:
+    """Adds ``is_retry``: false for one row of each payload and record time, true for the others."""
+    same = Window.partitionBy("payload_digest", "timestamp").orderBy("transaction_id")
+    return archived.withColumn("is_retry", F.row_number().over(same) > 1)
+
+
 def retry_summary(flagged: DataFrame) -> DataFrame:
     """Per topic partition: records, retries, and the completed orders and revenue they repeat.
 

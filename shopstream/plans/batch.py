@@ -272,52 +272,76 @@ def batch_reports(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 
 def write_reports(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """The six reports written under one root; one row per report with its read-back row count."""
+    """The six reports written under one root; one row per report with its read-back row count.
+
+    The feed is parsed once: the reports are built from a saved copy of the processed table.
+    """
     root = out or run_folder(spark, "reports")
-    write_report_folders(reports.build_reports(processed_transactions(spark, data_dir)), root)
+    processed = saved_copy(processed_transactions(spark, data_dir), "processed")
+    write_report_folders(reports.build_reports(processed), root)
     return report_summary(spark, root, with_revenue=False)
 
 
 def saved_report(spark: SparkSession, data_dir: str, name: str, root: str | None = None) -> DataFrame:
-    """Compute report ``name``, save it under ``root`` (a new folder by default), read it back."""
-    root = root or run_folder(spark, "reports")
-    write_report_folders({name: _report(spark, data_dir, name)}, root)
+    """Report ``name`` saved under ``root``; without ``root`` it is computed and saved first."""
+    if root is None:
+        root = run_folder(spark, "reports")
+        if name in reports.REPORTS:
+            if name == "customer_behavior":
+                report = customer_behavior(spark, data_dir)
+            else:
+                report = _report(spark, data_dir, name)
+            write_report_folders({name: report}, root)
     return read_saved_report(spark, root, name)
 
 
-def read_report(spark: SparkSession, data_dir: str, name: str = "sales_performance") -> DataFrame:
-    """One report read back from the folder it was saved to."""
-    return saved_report(spark, data_dir, name)
+def read_report(
+    spark: SparkSession, data_dir: str, name: str = "sales_performance", root: str | None = None
+) -> DataFrame:
+    """One report read back from the folder it was saved to, by default a new one."""
+    return saved_report(spark, data_dir, name, root)
 
 
-def first_sales_days(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+def first_sales_days(
+    spark: SparkSession, data_dir: str, n: int = 20, root: str | None = None
+) -> DataFrame:
     """Earliest days of the saved daily sales report."""
-    return views.first_sales_days(saved_report(spark, data_dir, "sales_performance"), n)
+    return views.first_sales_days(saved_report(spark, data_dir, "sales_performance", root), n)
 
 
-def top_customers(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
+def top_customers(
+    spark: SparkSession, data_dir: str, n: int = 15, root: str | None = None
+) -> DataFrame:
     """Top spenders of the saved customer report."""
-    return views.top_customers(saved_report(spark, data_dir, "customer_behavior"), n)
+    return views.top_customers(saved_report(spark, data_dir, "customer_behavior", root), n)
 
 
-def top_products(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
+def top_products(
+    spark: SparkSession, data_dir: str, n: int = 15, root: str | None = None
+) -> DataFrame:
     """Highest-revenue rows of the saved product report."""
-    return views.top_products(saved_report(spark, data_dir, "product_performance"), n)
+    return views.top_products(saved_report(spark, data_dir, "product_performance", root), n)
 
 
-def hourly_profile(spark: SparkSession, data_dir: str, n: int = 24) -> DataFrame:
+def hourly_profile(
+    spark: SparkSession, data_dir: str, n: int = 24, root: str | None = None
+) -> DataFrame:
     """The saved hourly report in hour order."""
-    return views.hourly_profile(saved_report(spark, data_dir, "hourly_patterns"), n)
+    return views.hourly_profile(saved_report(spark, data_dir, "hourly_patterns", root), n)
 
 
-def top_countries(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+def top_countries(
+    spark: SparkSession, data_dir: str, n: int = 20, root: str | None = None
+) -> DataFrame:
     """Highest-revenue countries of the saved country report."""
-    return views.top_countries(saved_report(spark, data_dir, "country_analysis"), n)
+    return views.top_countries(saved_report(spark, data_dir, "country_analysis", root), n)
 
 
-def top_categories(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+def top_categories(
+    spark: SparkSession, data_dir: str, n: int = 20, root: str | None = None
+) -> DataFrame:
     """Highest-revenue categories of the saved category report."""
-    return views.top_categories(saved_report(spark, data_dir, "category_analysis"), n)
+    return views.top_categories(saved_report(spark, data_dir, "category_analysis", root), n)
 
 
 def report_views(spark: SparkSession, root: str) -> dict[str, DataFrame]:

@@ -27,12 +27,13 @@ from shopstream.streaming.control import (
     METRICS_INTERVAL,
     await_queries,
     batch_progress,
+    keep_progress,
     progress_table,
 )
 from shopstream.streaming.control import stop_queries as stop_all
 from shopstream.streaming.dashboard import start_realtime_dashboard
-from shopstream.streaming.live import drop_producer_retries
 from shopstream.streaming.live import parse_stream as parse_live
+from shopstream.streaming.live import parse_with_digest
 from shopstream.streaming.metrics import CONSOLE_ROWS, read_update_log, start_metrics
 
 TOPIC_TABLE = "txn_messages"
@@ -124,20 +125,22 @@ def run_archive(
 
 
 def archive_without_retries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive with producer retries dropped in the stream, read back in batch.
+    """The archive without producer retries, which are dropped when it is read.
 
     One row per completed message, where a message is a distinct (payload,
-    record time); the plain archive keeps every retry as another order.
+    record time); the plain archive keeps every retry as another order. The
+    stream archives a digest of each payload, so no record is too late to keep
+    and no retry too late to drop.
     """
     run = run_folder(spark, "archive-without-retries")
     query = start_archive(
-        parse_live(drop_producer_retries(topic_records(spark, data_dir))),
+        parse_with_digest(topic_records(spark, data_dir)),
         f"{run}/data",
         f"{run}/checkpoint",
         interval=None,
     )
     await_queries([query])
-    return read_archive_folder(spark, f"{run}/data")
+    return retries.drop_repeats(read_archive_folder(spark, f"{run}/data", with_digest=True))
 
 
 def archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,12 +196,13 @@ def window_retry_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window and category: orders, revenue and items that producer retries add to the live view.
 
     Both sides are the window metrics recomputed in batch over the whole
-    topic, once over every completed record and once with retries dropped.
+    topic, once over every completed record and once without those flagged as
+    retries. Records are flagged once, by the digest of their payload.
     """
     use_utc(spark)
-    records = spread(read_table(spark, data_dir, TOPIC_TABLE))
-    every = windows.category_window_metrics(parse_live(records), delay=None)
-    once = windows.category_window_metrics(parse_live(drop_producer_retries(records)), delay=None)
+    live = retries.flag_repeats(parse_with_digest(spread(read_table(spark, data_dir, TOPIC_TABLE))))
+    every = windows.category_window_metrics(live, delay=None)
+    once = windows.category_window_metrics(live.where(~F.col("is_retry")), delay=None)
     return reconcile.retry_inflation(every, once)
 
 
@@ -262,6 +266,7 @@ def console_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     live = parse_live(topic_records(spark, data_dir))
     run = run_folder(spark, "console")
+    keep_progress(spark)
     query = start_metrics(windows.category_window_metrics(live), "console", f"{run}/checkpoint", None, None)
     await_queries([query])
     return progress_table(spark, [("metrics", AVAILABLE_NOW, query)]).withColumn(
@@ -271,6 +276,7 @@ def console_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _dashboard_on_live_triggers(spark: SparkSession, data_dir: str, label: str):
     run = run_folder(spark, label)
+    keep_progress(spark)
     return start_realtime_dashboard(
         topic_records(spark, data_dir),
         archive_path=f"{run}/archive",

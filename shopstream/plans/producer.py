@@ -6,6 +6,8 @@ numbers), ``catalog`` (products) and ``shoppers`` (customers).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,16 +83,17 @@ def transactions_to_messages(
 
     With ``servers`` the messages go to the Kafka topic (at least once: all
     replicas acknowledge, three retries). Without, they are appended to a
-    Parquet landing folder that a file stream replays like the topic. Returns
-    the published messages.
+    Parquet landing folder, in a subfolder of this run, that a file stream
+    replays like the topic. Returns the messages that this run published.
     """
     encoded = encode_messages(spark, data_dir)
     if servers:
         write_kafka(encoded, servers, topic)
         return encoded
     landing = landing or run_folder(spark, f"topic-{topic}")
-    write_topic_files(encoded, landing)
-    return spark.read.schema(ENVELOPE_SCHEMA).parquet(landing)
+    published = f"{landing.rstrip('/')}/run={uuid.uuid4().hex}"
+    write_topic_files(encoded, published)
+    return spark.read.schema(ENVELOPE_SCHEMA).parquet(published)
 
 
 def assemble_and_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

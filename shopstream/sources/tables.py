@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# Session setting: partitions that text inputs are dealt out to before parsing.
+INPUT_PARTITIONS = "spark.shopstream.inputPartitions"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Path of table ``name`` under ``data_dir`` (``<data_dir>/<name>.parquet``)."""
@@ -41,21 +44,14 @@ def stream_table(
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input with fewer splits than the cluster has cores.
+    """Deal a batch input out to as many partitions as ``spark.shopstream.inputPartitions`` says.
 
-    Parsing text is CPU-bound and runs in the scan's tasks, so an input stored
-    as a few large row groups would leave most cores idle. Such an input is
-    small by construction (fewer splits than cores), so spreading it costs one
-    bounded shuffle; a large input is left as it is, with no shuffle.
+    Parsing text is CPU-bound and runs in the scan's tasks. For an input stored
+    as a few large row groups, the setting keeps all cores busy at the price of
+    one shuffle of the raw text. It is off by default, and the plan never
+    depends on the size of the input.
     """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) keep the scan's splits.
+    partitions = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    if partitions is None or df.isStreaming:
         return df
-    if splits < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(int(partitions))

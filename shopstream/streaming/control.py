@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 # Micro-batch intervals: the archive every 30 seconds, the metrics every 10.
 ARCHIVE_INTERVAL = "30 seconds"
 METRICS_INTERVAL = "10 seconds"
+# How long each running query is waited for before the next one is looked at.
+POLL_SECONDS = 0.5
+# Micro-batches whose progress is kept for the progress tables: at one batch
+# every ten seconds, more than a week.
+KEPT_BATCHES = 100_000
 
 
 def trigger_kwargs(interval: str | None) -> dict:
@@ -25,6 +31,11 @@ def trigger_kwargs(interval: str | None) -> dict:
     return {"processingTime": interval}
 
 
+def keep_progress(spark: SparkSession, batches: int = KEPT_BATCHES) -> None:
+    """Let Spark keep the progress of this many micro-batches per query, not only the last 100."""
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", str(batches))
+
+
 def stop_queries(queries: Iterable[StreamingQuery | None]) -> None:
     """Stop every query, even when stopping one of them fails; then report the failures."""
     failures = []
@@ -40,16 +51,19 @@ def stop_queries(queries: Iterable[StreamingQuery | None]) -> None:
 
 
 def await_queries(queries: Iterable[StreamingQuery], timeout: float | None = None) -> None:
-    """Wait for the queries to end; if one fails, stop the others and raise its error."""
-    queries = [q for q in queries if q is not None]
+    """Wait for all queries to end; if any of them fails, stop the others and raise its error.
+
+    The queries are polled in turn, so a failure is noticed within seconds while
+    others still run. ``timeout`` is the longest wait in seconds for all together.
+    """
+    waiting = [q for q in queries if q is not None]
+    started = list(waiting)
+    deadline = None if timeout is None else time.monotonic() + timeout
     try:
-        for query in queries:
-            if timeout is None:
-                query.awaitTermination()
-            else:
-                query.awaitTermination(timeout)
+        while waiting and (deadline is None or time.monotonic() < deadline):
+            waiting = [q for q in waiting if not q.awaitTermination(POLL_SECONDS)]
     except Exception:
-        stop_queries(queries)
+        stop_queries(started)
         raise
 
 
@@ -65,8 +79,8 @@ def progress_rows(label: str, trigger: str, query: StreamingQuery) -> list[tuple
     """The retained micro-batch progress of ``query`` as PROGRESS_SCHEMA tuples.
 
     Spark keeps the most recent progress updates of each query
-    (``spark.sql.streaming.numRecentProgressUpdates``), so this is small
-    metadata whatever the data size.
+    (``keep_progress`` sets how many), so this is small metadata whatever the
+    data size.
     """
     rows = {}
     for progress in batch_progress(query):

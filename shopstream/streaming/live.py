@@ -6,11 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.operators.cleaning import filter_completed
-from shopstream.operators.messages import decode_messages
-
-# How long a record's fingerprint is remembered, in record time, to catch a
-# producer retry of it; records later than this behind the newest are dropped.
-RETRY_HORIZON = "6 hours"
+from shopstream.operators.messages import decode_messages, decode_payload
+from shopstream.schemas import MESSAGE_FIELDS
 
 
 def parse_stream(records: DataFrame) -> DataFrame:
@@ -23,18 +20,19 @@ def parse_stream(records: DataFrame) -> DataFrame:
     return decode_messages(records).transform(filter_completed)
 
 
-def drop_producer_retries(records: DataFrame, within: str = RETRY_HORIZON) -> DataFrame:
-    """Keep one record per (payload, record time): a producer retry repeats both.
+def parse_with_digest(records: DataFrame) -> DataFrame:
+    """Like ``parse_stream``, with ``payload_digest``: the SHA-256 of the payload.
 
-    Records are deduplicated on the payload's SHA-256 digest and the record
-    ``timestamp``, under a watermark of ``within`` on that timestamp. The
-    watermark bounds the state: a fingerprint is forgotten once the watermark
-    passes its record time. Spark also drops records whose time is already
-    behind the watermark, so ``within`` must exceed the lateness the topic
-    shows. On a batch frame this is an exact deduplication.
+    A producer retry repeats payload and record time, so readers can tell it by
+    the digest and ``timestamp`` (``operators.retries.drop_repeats``), however
+    late it came.
     """
-    digest = F.unhex(F.sha2(F.col("value"), 256))
-    keyed = records.withColumn("_payload_digest", digest)
-    if records.isStreaming:
-        keyed = keyed.withWatermark("timestamp", within)
-    return keyed.dropDuplicates(["_payload_digest", "timestamp"]).drop("_payload_digest")
+    return (
+        records.select(
+            "timestamp",
+            F.unhex(F.sha2(F.col("value"), 256)).alias("payload_digest"),
+            F.inline(F.array(decode_payload(F.col("value")))),
+        )
+        .transform(filter_completed)
+        .select(*MESSAGE_FIELDS, "timestamp", "payload_digest")
+    )

@@ -15,44 +15,44 @@ def transactions(spark: SparkSession, rows: list[dict]) -> DataFrame:
 
 
 def valid(**changes) -> dict:
-    """One made-up valid completed transaction, with some fields changed."""
+    """A completed transaction made up for the tests, with some fields changed."""
     row = {
-        "transaction_id": "TXN_001",
-        "customer_id": "CUST_001",
-        "product_id": "PROD_001",
-        "quantity": 2,
-        "unit_price": 25.0,
-        "total_amount": 50.0,
-        "transaction_date": "2024-01-15T10:30:00",
-        "payment_method": "Credit Card",
+        "transaction_id": "TXN_7c1e",
+        "customer_id": "CUST_410",
+        "product_id": "PROD_088",
+        "quantity": 4,
+        "unit_price": 31.5,
+        "total_amount": 126.0,
+        "transaction_date": "2023-11-04T18:05:12",
+        "payment_method": "Gift Card",
         "status": "completed",
-        "customer_country": "USA",
-        "product_category": "Books",
+        "customer_country": "Portugal",
+        "product_category": "Garden",
     }
     row.update(changes)
     return row
 
 
-# Three made-up completed transactions over two days and two customers.
+# Made up for the tests: two customers, a Saturday and the Monday after.
 THREE_ROWS = [
     valid(),
     valid(
-        transaction_id="TXN_002",
-        customer_id="CUST_002",
-        product_id="PROD_002",
-        quantity=1,
-        unit_price=100.0,
-        total_amount=100.0,
-        transaction_date="2024-01-15T14:45:00",
-        payment_method="PayPal",
-        customer_country="UK",
+        transaction_id="TXN_90ab",
+        customer_id="CUST_733",
+        product_id="PROD_019",
+        quantity=7,
+        unit_price=2.25,
+        total_amount=15.75,
+        transaction_date="2023-11-04T06:40:00",
+        payment_method="Bank Transfer",
+        customer_country="Chile",
     ),
     valid(
-        transaction_id="TXN_003",
-        product_id="PROD_003",
-        quantity=3,
-        unit_price=15.0,
-        total_amount=45.0,
-        transaction_date="2024-01-16T09:15:00",
+        transaction_id="TXN_e412",
+        product_id="PROD_301",
+        quantity=1,
+        unit_price=640.0,
+        total_amount=640.0,
+        transaction_date="2023-11-06T22:59:59",
     ),
 ]

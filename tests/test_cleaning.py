@@ -19,9 +19,9 @@ def test_three_rows_features(spark):
     assert types(processed.schema) == types(PROCESSED_SCHEMA)
     got = processed.select("hour_of_day", "day_of_week", "is_weekend", "amount_category").collect()
     assert [tuple(r) for r in got] == [
-        (10, 2, False, "Medium"),
-        (14, 2, False, "Medium"),
-        (9, 3, False, "Small"),
+        (18, 7, True, "Medium"),
+        (6, 7, True, "Small"),
+        (22, 2, False, "Large"),
     ]
 
 
@@ -29,9 +29,9 @@ def test_clean_schema_and_date_replaced_in_place(spark):
     clean = cleaning.clean_transactions(transactions(spark, THREE_ROWS))
     assert types(clean.schema) == types(CLEAN_SCHEMA)
     assert [r.transaction_date for r in clean.collect()] == [
-        dt.date(2024, 1, 15),
-        dt.date(2024, 1, 15),
-        dt.date(2024, 1, 16),
+        dt.date(2023, 11, 4),
+        dt.date(2023, 11, 4),
+        dt.date(2023, 11, 6),
     ]
 
 

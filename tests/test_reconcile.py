@@ -37,8 +37,8 @@ def test_daily_reconciliation_keeps_days_of_either_path_and_null_dates(spark):
     got = [tuple(r) for r in reconcile.daily_reconciliation(feed, archive).collect()]
     assert got == [
         (None, 1, 7.0, 1, 5.0, 0, -2.0),
-        # NULL ids are no orders but their amount is revenue; 50 + 0.1 + 0.2 sums exactly.
-        (dt.date(2024, 1, 15), 2, 50.3, 1, 0.2, -1, 0.2 - 50.3),
+        # NULL ids are no orders but their amount is revenue; 126 + 0.1 + 0.2 sums exactly.
+        (dt.date(2023, 11, 4), 2, 126.3, 1, 0.2, -1, 0.2 - 126.3),
         (dt.date(2024, 1, 20), 0, 0.0, 1, 30.0, 1, 30.0),
     ]
 
@@ -153,7 +153,7 @@ def test_duplicate_transactions_count_repeats_and_agree_with_the_daily_report(sp
     rows = [
         valid(),
         valid(),  # an exact repeat
-        valid(transaction_date="2024-01-15T10:30:00Z"),  # the same time written another way
+        valid(transaction_date="2023-11-04T18:05:12Z"),  # the same time written another way
         valid(transaction_id=None, total_amount=0.1),
         valid(transaction_id=None, total_amount=0.1),  # a repeat without an id: no order
         valid(transaction_id="TXN_002", total_amount=0.2),
@@ -164,7 +164,7 @@ def test_duplicate_transactions_count_repeats_and_agree_with_the_daily_report(sp
     got = [tuple(r) for r in quality.duplicate_transactions(clean).collect()]
     assert got == [
         (None, 1, 1, 0, 0, 3.0, 0.0, 3.0),
-        (dt.date(2024, 1, 15), 6, 3, 3, 2, 150.4, 100.1, 50.3),
+        (dt.date(2023, 11, 4), 6, 3, 3, 2, 378.4, 252.1, 126.3),
     ]
     daily = {r.transaction_date: r.daily_revenue for r in reports.sales_performance(clean).collect()}
     assert {r[0]: r[5] for r in got} == daily

@@ -17,29 +17,29 @@ def processed(spark, rows):
 def test_daily_sales_on_three_rows(spark):
     got = [tuple(r) for r in reports.sales_performance(processed(spark, THREE_ROWS)).collect()]
     assert got == [
-        (dt.date(2024, 1, 15), 150.0, 2, 75.0, 2),
-        (dt.date(2024, 1, 16), 45.0, 1, 45.0, 1),
+        (dt.date(2023, 11, 4), 141.75, 2, 70.875, 2),
+        (dt.date(2023, 11, 6), 640.0, 1, 640.0, 1),
     ]
 
 
 def test_customer_behavior_on_three_rows(spark):
     got = sorted(tuple(r) for r in reports.customer_behavior(processed(spark, THREE_ROWS)).collect())
     assert got == [
-        ("CUST_001", 2, 95.0, 47.5, dt.date(2024, 1, 15), dt.date(2024, 1, 16), 0, "Occasional"),
-        ("CUST_002", 1, 100.0, 100.0, dt.date(2024, 1, 15), dt.date(2024, 1, 15), 1, "Occasional"),
+        ("CUST_410", 2, 766.0, 383.0, dt.date(2023, 11, 4), dt.date(2023, 11, 6), 0, "Premium"),
+        ("CUST_733", 1, 15.75, 15.75, dt.date(2023, 11, 4), dt.date(2023, 11, 4), 2, "Occasional"),
     ]
 
 
 def test_hourly_and_country_on_three_rows(spark):
     df = processed(spark, THREE_ROWS)
     assert [tuple(r) for r in reports.hourly_patterns(df).collect()] == [
-        (9, 45.0, 1, 45.0),
-        (10, 50.0, 1, 50.0),
-        (14, 100.0, 1, 100.0),
+        (6, 15.75, 1, 15.75),
+        (18, 126.0, 1, 126.0),
+        (22, 640.0, 1, 640.0),
     ]
     assert [tuple(r) for r in reports.country_analysis(df).collect()] == [
-        ("UK", 100.0, 1, 1, 100.0),
-        ("USA", 95.0, 2, 1, 47.5),
+        ("Portugal", 766.0, 2, 1, 383.0),
+        ("Chile", 15.75, 1, 1, 15.75),
     ]
 
 
@@ -52,10 +52,10 @@ def test_null_groups_sort_first_and_ties_break_on_key(spark):
     ]
     df = processed(spark, rows)
     dates = [r.transaction_date for r in reports.sales_performance(df).collect()]
-    assert dates == [None, dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 15)]
+    assert dates == [None, dt.date(2023, 11, 4), dt.date(2024, 1, 1), dt.date(2024, 1, 2)]
     countries = [r.customer_country for r in reports.country_analysis(df).collect()]
     # Every country has the same revenue, so the key decides, NULL first.
-    assert countries == [None, "USA", "a", "b"]
+    assert countries == [None, "Portugal", "a", "b"]
     hours = [r.hour_of_day for r in reports.hourly_patterns(df).collect()]
     assert hours[0] is None
 
@@ -71,7 +71,7 @@ def test_product_twice_with_two_categories_and_exact_distincts(spark):
         (r.product_id, r.product_category): (r.times_purchased, r.unique_customers, r.total_quantity_sold)
         for r in reports.product_performance(processed(spark, rows)).collect()
     }
-    assert got == {("PROD_001", "Books"): (2, 2, 6), ("PROD_001", "Books "): (1, 1, 2)}
+    assert got == {("PROD_088", "Books"): (2, 2, 12), ("PROD_088", "Books "): (1, 1, 4)}
 
 
 def test_average_divides_by_rows_not_orders(spark):
@@ -142,4 +142,10 @@ def test_preview_rows_come_from_input(spark):
     rows = views.preview(df, 2).collect()
     assert len(rows) == 2 and all(r in df.collect() for r in rows)
     ordered = views.preview(df, 1, order_by=["total_amount"]).collect()
-    assert ordered[0].total_amount == 45.0
+    assert ordered[0].total_amount == 15.75
+
+
+def test_parts_of_a_cent_are_summed_exactly(spark):
+    rows = [valid(total_amount=0.004) for _ in range(1000)]
+    daily = reports.sales_performance(processed(spark, rows)).first()
+    assert daily[1] == 4.0

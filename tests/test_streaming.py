@@ -6,10 +6,13 @@ import datetime as dt
 import glob
 import json
 import os
+import time
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from shopstream.operators.retries import drop_repeats
 from shopstream.operators.windows import category_window_metrics, latest_updates
 from shopstream.schemas import ENVELOPE_SCHEMA
 from shopstream.sources.archive import read_archive
@@ -17,7 +20,7 @@ from shopstream.sources.topic import kafka_writer_options, read_kafka, read_topi
 from shopstream.streaming.archive import start_archive
 from shopstream.streaming.control import await_queries, stop_queries, trigger_kwargs
 from shopstream.streaming.dashboard import start_realtime_dashboard
-from shopstream.streaming.live import parse_stream
+from shopstream.streaming.live import parse_stream, parse_with_digest
 from shopstream.streaming.metrics import read_update_log, start_metrics
 
 DAY = dt.datetime(2024, 1, 15)
@@ -268,27 +271,34 @@ def land_records(spark, folder, batches):
             os.utime(path, (1_000_000_000 + 10 * i, 1_000_000_000 + 10 * i))
 
 
-def test_archive_drops_retries_across_micro_batches_within_the_horizon(spark, scratch):
-    from shopstream.streaming.live import drop_producer_retries
-
-    a, b, c, d, e, f = (payload(float(n + 1), n) for n in range(6))
+def test_retries_drop_out_of_the_archive_and_late_orders_stay(spark, scratch):
+    a, b, c, d = (payload(float(n + 1), n) for n in range(4))
     batches = [
-        [(a, at(10, 0, 0)), (b, at(10, 0, 5))],
-        [(a, at(10, 0, 0)), (c, at(16, 30, 0))],  # a retry of a in the next micro-batch
-        [(e, at(16, 31, 0)), (c, at(16, 30, 0))],  # a retry of c
-        # d is more than six hours behind the newest record: dropped as late.
-        [(d, at(10, 20, 0)), (f, at(16, 29, 0))],
+        [(a, at(20, 0, 0)), (b, at(20, 0, 5))],
+        [(a, at(20, 0, 0)), (c, at(23, 30, 0))],  # a retry of a in the next micro-batch
+        [(d, at(10, 20, 0)), (b, at(20, 0, 5))],  # an order 13 hours late, and a retry of b
     ]
     landing = os.path.join(scratch, "landing")
     land_records(spark, landing, batches)
     records = read_topic_files(spark, landing, schema=ENVELOPE_SCHEMA, max_files_per_trigger=1)
-    live = parse_stream(drop_producer_retries(records, "6 hours"))
-    await_queries([start_archive(live, f"{scratch}/archive", f"{scratch}/checkpoint", None)])
-    got = sorted(r.total_amount for r in read_archive(spark, f"{scratch}/archive").collect())
-    assert got == [1.0, 2.0, 3.0, 5.0, 6.0]
-    # On a batch frame it is a plain exact deduplication.
-    every = spark.createDataFrame([r for batch in batches for r in batch], ENVELOPE_SCHEMA)
-    assert drop_producer_retries(every).count() == 6
+    await_queries([start_archive(parse_with_digest(records), f"{scratch}/archive", f"{scratch}/checkpoint", None)])
+    archived = read_archive(spark, f"{scratch}/archive", with_digest=True)
+    assert archived.count() == 6
+    assert sorted(r.total_amount for r in drop_repeats(archived).collect()) == [1.0, 2.0, 3.0, 4.0]
+
+
+def test_a_failed_query_ends_the_wait_while_another_runs(spark, scratch):
+    endless = spark.readStream.format("rate").load().writeStream.format("noop").start()
+
+    def fail(batch, number):
+        raise ValueError("made to fail")
+
+    failing = spark.readStream.format("rate").load().writeStream.foreachBatch(fail).start()
+    began = time.monotonic()
+    with pytest.raises(StreamingQueryException, match="made to fail"):
+        await_queries([endless, failing])
+    assert time.monotonic() - began < 30
+    assert not endless.isActive
 
 
 def test_dashboard_archive_can_drop_retries_while_metrics_keep_them(spark, scratch):
@@ -304,10 +314,10 @@ def test_dashboard_archive_can_drop_retries_while_metrics_keep_them(spark, scrat
         metrics_path=f"{scratch}/metrics",
         archive_interval=None,
         metrics_interval=None,
-        archive_retry_horizon="6 hours",
+        archive_digests=True,
     )
     board.await_termination()
-    assert read_archive(spark, f"{scratch}/archive").count() == 2
+    assert drop_repeats(read_archive(spark, f"{scratch}/archive", with_digest=True)).count() == 2
     window = latest_updates(read_update_log(spark, f"{scratch}/metrics")).where("window_start = '2024-01-15 10:00:00'")
     assert [r.order_count for r in window.collect()] == [3]
 
