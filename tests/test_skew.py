@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from shopstream.operators.skew import hot_keys, salted_lookup_join
+from shopstream.operators.skew import hot_keys, salted_facts, salted_lookup_join
 
 
 def test_hot_keys_are_bounded_and_hold_their_share(spark):
@@ -29,8 +29,16 @@ def test_salted_join_equals_the_plain_join(spark):
     )
     plain = sorted(map(tuple, facts.join(dimension, "customer_id").collect()), key=repr)
     for max_hot in (1, 5, 1000):
-        for buckets in (1, 4, 32):
-            hot = hot_keys(facts, "customer_id", max_hot)
-            salted = salted_lookup_join(facts, dimension, "customer_id", hot, buckets)
-            assert salted.columns == ["customer_id", "line_id", "quantity", "country"]
-            assert sorted(map(tuple, salted.collect()), key=repr) == plain
+        hot = hot_keys(facts, "customer_id", max_hot)
+        salted = salted_lookup_join(facts, dimension, "customer_id", hot)
+        assert salted.columns == ["customer_id", "line_id", "quantity", "country"]
+        assert sorted(map(tuple, salted.collect()), key=repr) == plain
+
+
+def test_salts_follow_the_share_of_a_hot_key(spark):
+    facts = spark.range(20_000).selectExpr("id", "if(id % 10 < 3, -1, id) AS key")
+    hot = hot_keys(facts, "key", 100)
+    assert [tuple(r) for r in hot.collect()] == [(-1, 30)]
+    sizes = [r["count"] for r in salted_facts(facts, "key", hot).groupBy("key", "_salt").count().collect()]
+    # A hundredth of the rows is 200; the hash spreads them nearly evenly.
+    assert sum(sizes) == 20_000 and max(sizes) < 300
