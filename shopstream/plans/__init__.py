@@ -5,5 +5,7 @@
 * ``producer`` -- transactions and topic messages from order lines.
 * ``live``     -- the message topic: decoding, the archive stream, window
   metrics (live and backfill), the real-time dashboard.
+* ``insight``  -- retention, baskets, customer profiles, promotions, rejected and
+  current transactions, and the compacted archive.
 * ``oracles``  -- reference SQL for DuckDB over the same input tables.
 """

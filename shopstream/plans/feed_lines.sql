@@ -4,6 +4,7 @@
 -- value of the wrong JSON type nulls only its own field.
 SELECT
     src_file,
+    line,
     is_blank,
     CASE WHEN is_object THEN CASE WHEN json_type(doc, '$.transaction_id') <> 'NULL' THEN json_extract_string(doc, '$.transaction_id') END END AS transaction_id,
     CASE WHEN is_object THEN CASE WHEN json_type(doc, '$.customer_id') <> 'NULL' THEN json_extract_string(doc, '$.customer_id') END END AS customer_id,
@@ -29,7 +30,7 @@ SELECT
     CASE WHEN is_object THEN CASE WHEN json_type(doc, '$.customer_country') <> 'NULL' THEN json_extract_string(doc, '$.customer_country') END END AS customer_country,
     CASE WHEN is_object THEN CASE WHEN json_type(doc, '$.product_category') <> 'NULL' THEN json_extract_string(doc, '$.product_category') END END AS product_category
 FROM (
-    SELECT src_file, is_blank, CASE WHEN is_object AND NOT is_blank THEN line END AS doc, is_object AND NOT is_blank AS is_object
+    SELECT src_file, line, is_blank, CASE WHEN is_object AND NOT is_blank THEN line END AS doc, is_object AND NOT is_blank AS is_object
     FROM (
         SELECT src_file, line, regexp_full_match(line, '\s*') AS is_blank,
             coalesce(try(json_type(line)) = 'OBJECT', false) AS is_object

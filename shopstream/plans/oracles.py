@@ -168,6 +168,14 @@ QUERY_FILES = {
     "daily_archive_vs_feed": "daily_archive_vs_feed.sql",
     "topic_retries": "topic_retries.sql",
     "archive_without_retries": "archive_without_retries.sql",
+    "rejected_transactions": "rejected_transactions.sql",
+    "current_transactions": "current_transactions.sql",
+    "customer_retention": "customer_retention.sql",
+    "bought_together": "bought_together.sql",
+    "customer_profile": "customer_profile.sql",
+    "flash_sale_report": "flash_sale_report.sql",
+    "live_vs_history": "live_vs_history.sql",
+    "compact_archive": "archive_partitioned.sql",
 }
 
 

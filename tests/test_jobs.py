@@ -14,11 +14,11 @@ from collections import Counter
 import duckdb
 import pytest
 
-from shopstream.plans import batch, live, producer
+from shopstream.plans import batch, insight, live, producer
 from shopstream.plans.oracles import oracle_queries
 
 TABLES = ["txn_json", "txn_messages", "order_lines", "catalog", "shoppers"]
-MODULES = (batch, producer, live)
+MODULES = (batch, producer, live, insight)
 ORACLES = oracle_queries()
 JOBS = {
     name: getattr(module, name)
@@ -37,6 +37,8 @@ def normal(value):
         return value.isoformat()
     if isinstance(value, (bytes, bytearray, memoryview)):
         return bytes(value).hex()
+    if isinstance(value, list):
+        return tuple(value)
     if isinstance(value, dt.date):
         return value.isoformat()
     return value
