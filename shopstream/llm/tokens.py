@@ -77,7 +77,11 @@ def _ranks(spark: SparkSession, rank_file: str):
 
 
 def token_ids(spark: SparkSession, text: Column, rank_file: str) -> Column:
-    """ARRAY<INT> of each text's token ids; null and empty texts give an empty array."""
+    """ARRAY<INT> of each text's token ids; null and empty texts give an empty array.
+
+    Marked as not deterministic, though it is: Spark would otherwise encode a text again for every
+    expression that reads its ids.
+    """
     ranks = _ranks(spark, rank_file)
 
     @F.arrow_udf("array<int>")
@@ -88,7 +92,13 @@ def token_ids(spark: SparkSession, text: Column, rank_file: str) -> Column:
         values = np.concatenate([np.zeros(0, np.int32), *found])
         return pa.ListArray.from_arrays(pa.array(edges), pa.array(values))
 
-    return ids_of(text)
+    return ids_of.asNondeterministic()(text)
+
+
+def _rows(lists: pa.Array) -> Iterator[np.ndarray]:
+    """The ids of each row; none for a null row."""
+    edges, values = lists.offsets.to_numpy(), lists.values.to_numpy(zero_copy_only=False)
+    return (values[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True))
 
 
 def token_bytes(spark: SparkSession, ids: Column, rank_file: str) -> Column:
@@ -101,7 +111,7 @@ def token_bytes(spark: SparkSession, ids: Column, rank_file: str) -> Column:
     @F.arrow_udf("binary")
     def bytes_of(lists: pa.Array) -> pa.Array:
         by = encoding(ranks.value)
-        return pa.array([by.decode_bytes(x.as_py() or []) for x in lists], pa.binary())
+        return pa.array([by.decode_bytes(x.tolist()) for x in _rows(lists)], pa.binary())
 
     return bytes_of(ids)
 
@@ -111,8 +121,6 @@ def packed_ids(ids: Column) -> Column:
 
     @F.arrow_udf("binary")
     def packed(lists: pa.Array) -> pa.Array:
-        edges, values = lists.offsets.to_numpy(), lists.values.to_numpy().astype("<u4")
-        rows = (values[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True))
-        return pa.array(rows, pa.binary())
+        return pa.array([x.astype("<u4").tobytes() for x in _rows(lists)], pa.binary())
 
     return packed(ids)
