@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 
@@ -96,6 +97,30 @@ def strict_spans(text: str) -> dict[str, list[tuple[int, int]]]:
     return found
 
 
+class _Taken:
+    """Places of a text that are taken, in order, so that a look-up takes few steps in long texts."""
+
+    def __init__(self, spans: Iterable[tuple[int, int]]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, end in sorted(spans):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def meets(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.ends[before - 1] > start
+
+    def add(self, start: int, end: int) -> None:
+        """Take a span that meets no other."""
+        at = bisect_left(self.starts, start)
+        self.starts.insert(at, start)
+        self.ends.insert(at, end)
+
+
 def proposals(text: str) -> Iterator[tuple[str, int, int]]:
     """Spans that may be personal data, by loose forms; they may overlap."""
     for at in _AT.finditer(text):
@@ -141,19 +166,20 @@ def _rewritten(kind: str, span: str) -> str:
 def examples(text: str) -> Iterator[tuple[list[float], int]]:
     """Features and label of the finds in a text: certain ones, also rewritten, and failed ones."""
     strict = strict_spans(text)
-    taken = [x for spans in strict.values() for x in spans]
+    taken = _Taken(x for spans in strict.values() for x in spans)
     for kind, spans in strict.items():
         for start, end in spans:
-            loose = text[:start][-AROUND:] + _rewritten(kind, text[start:end])
-            yield features(kind, loose + text[end : end + 2], len(text[:start][-AROUND:]), len(loose)), 1
+            before = text[max(0, start - AROUND) : start]
+            loose = before + _rewritten(kind, text[start:end])
+            yield features(kind, loose + text[end : end + 2], len(before), len(loose)), 1
     for kind, start, end in proposals(text):
-        if not any(a < end and start < b for a, b in taken):
+        if not taken.meets(start, end):
             row = features(kind, text, start, end)
             if row[9]:  # else it may be right
                 yield row, 0
     for found in re.finditer(r"[0-9][0-9 .()/-]{5,30}[0-9]", text):
         start, end = found.span()
-        if not any(a < end and start < b for a, b in taken):
+        if not taken.meets(start, end):
             yield features("card" if len(_digits(found[0])) > 12 else "phone", text, start, end), 0
 
 
@@ -166,17 +192,16 @@ class Model:
 
     def more_spans(self, text: str, strict: dict[str, list[tuple[int, int]]]) -> list[tuple[str, int, int]]:
         """Proposals above their threshold, best first, that overlap no certain or better one."""
-        found = list(proposals(text))
-        taken = [x for spans in strict.values() for x in spans]
-        found = [x for x in found if not any(a < x[2] and x[1] < b for a, b in taken)]
+        taken = _Taken(x for spans in strict.values() for x in spans)
+        found = [x for x in proposals(text) if not taken.meets(*x[1:])]
         if not found:
             return []
         scores = boosting.score(self.trees, np.array([features(k, text, a, b) for k, a, b in found]))
         chosen = []
         for k in np.argsort(-scores, kind="stable"):
             kind, start, end = found[k]
-            if scores[k] >= self.thresholds[kind] and not any(a < end and start < b for a, b in taken):
-                taken.append((start, end))
+            if scores[k] >= self.thresholds[kind] and not taken.meets(start, end):
+                taken.add(start, end)
                 chosen.append(found[k])
         return chosen
 
@@ -241,20 +266,21 @@ def spans(text: Column, model: Model) -> Column:
 
 
 def redact(text: Column, found: Column) -> Column:
-    """The text with each span replaced by its kind in angle brackets, such as ``<email>``."""
-    start = F.array_sort(F.transform(found, lambda x: F.struct(x["start"], x["end"], x["kind"])))
-    parts = F.aggregate(
-        start,
-        F.struct(F.lit("").alias("done"), F.lit(0).alias("at")),
-        lambda got, x: F.when(x["start"] < got["at"], got).otherwise(
-            F.struct(
-                F.concat(
-                    got["done"], F.substring(text, got["at"] + 1, x["start"] - got["at"]),
-                    F.lit("<"), x["kind"], F.lit(">"),
-                ).alias("done"),
-                x["end"].alias("at"),
-            )
-        ),
-        lambda got: F.concat(got["done"], F.substring(text, got["at"] + 1, F.length(text))),
-    )
-    return parts
+    """The text with each span replaced by its kind in angle brackets, such as ``<email>``.
+
+    Spans that overlap are replaced together, by the kind of the first. A null text stays null.
+    """
+
+    @F.arrow_udf("string")
+    def redacted(texts: pa.Array, spans_of: pa.Array) -> pa.Array:
+        rows = []
+        for value, own in zip(texts, spans_of, strict=True):
+            body, parts, at = value.as_py(), [], 0
+            for span in sorted(own.as_py() or (), key=lambda x: (x["start"], x["end"])) if body else ():
+                if span["start"] >= at:
+                    parts += [body[at : span["start"]], f"<{span['kind']}>"]
+                at = max(at, span["end"])
+            rows.append("".join(parts) + body[at:] if body else body)
+        return pa.array(rows, pa.string())
+
+    return redacted(text, found)

@@ -31,8 +31,6 @@ def _n(name: str) -> Column:
     return F.col(name)
 
 
-
-
 def rules() -> dict[str, Column]:
     """Failure condition of each rule by name; the position in the dict is the bit in the ledger."""
     return {

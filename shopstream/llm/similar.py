@@ -2,7 +2,7 @@
 
 A document is the set of its distinct shingles. Equal sets are one class from the start. Classes
 that may be similar are brought together by min-hash bands: two sets at the least similarity share
-no band with a probability below 1e-12, and dissimilar ones rarely share one. Classes connected by
+no band with a probability below 1e-7, and dissimilar ones rarely share one. Classes connected by
 bands form a group. Each group is joined by a signature tree: its nodes hold the combined token
 bitmaps and the size range of the sets below, and pairs of nodes are followed down only while the
 largest possible overlap can reach the similarity. Pairs that are left are compared set by set,
@@ -27,8 +27,8 @@ from .words import mix, runs_of, texts_of
 
 #: Defaults of near-duplicate removal: words in a shingle, and least similarity in hundredths.
 SHINGLE, SHARE = 5, 80
-#: Min-hash bands, and hashes in each.
-BANDS, BAND_ROWS = 60, 6
+#: Min-hash bands, hashes at most in each, and how probable it may be that similar sets share none.
+BANDS, BAND_ROWS, MISSED = 60, 6, 1e-7
 #: Shingles that one block of a group holds, about.
 BLOCK_SHINGLES = 2_000_000
 #: Sets below a leaf of the tree, and bits of a node's bitmap.
@@ -50,25 +50,33 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.unique(by_length[length][first : last - length + 1]) if length else words[:0]
 
 
-def _bands(sets: list[np.ndarray]) -> np.ndarray:
-    """Band hashes of non-empty sets, one row each."""
+def band_rows(share: int) -> int:
+    """Hashes in a band, as many as sets of this similarity allow; less similar sets need fewer."""
+    for rows in range(BAND_ROWS, 0, -1):
+        if (1 - (share / 100) ** rows) ** BANDS < MISSED:
+            return rows
+    raise ValueError(f"sets that share {share}% are too different for {BANDS} bands")
+
+
+def _bands(sets: list[np.ndarray], rows: int) -> np.ndarray:
+    """Band hashes of non-empty sets, one row each; a band has ``rows`` hashes."""
     edges = np.cumsum([0, *map(len, sets[:-1])])
     tokens = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
-    least = np.empty((BANDS * BAND_ROWS, len(sets)), np.uint32)
-    for k, factor in enumerate(_FACTORS):
+    least = np.empty((BANDS * rows, len(sets)), np.uint32)
+    for k, factor in enumerate(_FACTORS[: BANDS * rows]):
         least[k] = np.minimum.reduceat((tokens ^ (factor >> np.uint32(7))) * factor, edges)
     found = np.zeros((len(sets), BANDS), np.uint64)
-    for row in range(BAND_ROWS):
-        found = mix(found * _ODD + least[row::BAND_ROWS].T)
+    for row in range(rows):
+        found = mix(found * _ODD + least[row::rows].T)
     return mix(found + np.arange(BANDS, dtype=np.uint64))
 
 
-def _signatures(size: int):
+def _signatures(size: int, rows: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def packed(ids: list, sets: list[np.ndarray]) -> pa.RecordBatch:
             full = [s for s in sets if len(s)]
             counts = np.array([len(s) for s in sets])
-            bands = _bands(full).view(np.int64).ravel() if full else np.zeros(0, np.int64)
+            bands = _bands(full, rows).view(np.int64).ravel() if full else np.zeros(0, np.int64)
             edges = np.append(0, np.cumsum((counts > 0) * BANDS)).astype(np.int32)
             marks = [[mix(s ^ k).sum(dtype=np.uint64) for s in sets] for k in (np.uint64(0), _ODD)]
             return pa.RecordBatch.from_arrays(
@@ -215,7 +223,7 @@ def duplicate_groups(
     """
     ids, texts = F.col(f"`{doc_id}`").cast("long").alias("_id"), F.col(f"`{text}`").alias("text")
     fields = "_id long, n_shingles long, set_1 long, set_2 long, bands array<long>"
-    signed = stored(docs.select(ids, texts).mapInArrow(_signatures(size), fields))
+    signed = stored(docs.select(ids, texts).mapInArrow(_signatures(size, band_rows(share)), fields))
     one_set = ["set_1", "set_2", "n_shingles"]
     usable = signed.where("_id is not null and n_shingles > 0")
     classes = stored(usable.groupBy(one_set).agg(F.min("_id").alias("class")))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_HIDDEN = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head)\b.*?(?:</\1\s*>|\Z)")
+_HIDDEN = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title)\b.*?(?:</\1\s*>|\Z)")
 _BREAK = re.compile(
     r"(?i)</?(?:p|div|br|hr|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|main|aside"
     r"|blockquote|pre|form|body|html|title|dd|dt|dl)\b[^<>]*>"
@@ -70,7 +70,9 @@ def _derive(headers: dict[str, str], block: bytes) -> Iterator[dict]:
     about = [
         ("http-status", status.split(" ")[1] if " " in status else ""),
         ("title", " ".join(html.unescape(title[1]).split()) if title else ""),
+        ("source-block-digest", headers.get("WARC-Block-Digest") or digest(block)),
         ("source-payload-digest", headers.get("WARC-Payload-Digest") or digest(body)),
+        *((f"http-{name}", " ".join(value.split())) for name, value in fields.items()),
         *(("outlink", " ".join(html.unescape("".join(x)).split())) for x in _LINK.findall(page)),
     ]
     metadata = "".join(f"{name}: {value}\r\n" for name, value in about if value).encode()

@@ -6,6 +6,7 @@ import collections
 import os
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -228,6 +229,28 @@ def test_redaction_keeps_the_rest(spark):
     assert [r.r for r in got] == ["é to <email>, <phone>.", "", None]
 
 
+def test_overlapping_finds_are_redacted_whole(spark):
+    spans = "array(named_struct('kind', 'card', 'start', 2, 'end', 8), named_struct('kind', 'phone', 'start', 5, 'end', 12))"
+    frame = spark.sql(f"select 'a 1234567890 b' as text, {spans} as found")
+    assert frame.select(personal.redact(F.col("text"), F.col("found"))).first()[0] == "a <card> b"
+
+
+def test_long_texts_full_of_finds_are_judged_in_time():
+    # 40,000 made-up addresses in one text, each proposed again by the loose forms
+    text = " ".join(f"10.{i % 200}.{i % 7}.{i % 251} ." for i in range(40_000))
+    strict = personal.strict_spans(text)
+    model = personal.Model([], dict.fromkeys(personal.KINDS, float("inf")))
+    started = time.monotonic()
+    assert len(strict["ip"]) == 40_000 and model.more_spans(text, strict) == []
+    assert time.monotonic() - started < 20
+
+
+def test_less_similar_sets_get_shorter_bands():
+    assert similar.band_rows(85) == similar.band_rows(80) == similar.BAND_ROWS > similar.band_rows(60)
+    with pytest.raises(ValueError, match="too different"):
+        similar.band_rows(5)
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for frame in (

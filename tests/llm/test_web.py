@@ -57,6 +57,10 @@ def test_nearest_vectors(spark, monkeypatch):
     assert neighbours.nearest(frame.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_a_page_without_closing_tags_keeps_its_text():
+    assert web_archive.visible_text("<head><title>A</title><meta x><body>One<p>two<script>x") == "One\ntwo"
+
+
 def test_derived_records_refer_to_their_response(spark):
     page = "<html><head><title>A &amp; B</title></head><body><script>x='</p>'</script><p>One <b>two</b></p><a href='/z'>Three</a>"
     message = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\n\r\n{page}é".encode("latin-1")
@@ -69,6 +73,8 @@ def test_derived_records_refer_to_their_response(spark):
     text, about = got["<urn:x:1>", "conversion"], got["<urn:x:1>", "metadata"]
     assert bytes(text.block).decode() == "One two\nThreeé"
     assert text.headers["WARC-Block-Digest"] == web_archive.digest(bytes(text.block))
+    assert b"http-content-type: text/html; charset=latin-1\r\n" in bytes(about.block)
+    assert f"source-block-digest: {web_archive.digest(message)}\r\n".encode() in bytes(about.block)
     assert b"title: A & B\r\n" in bytes(about.block) and b"outlink: /z\r\n" in bytes(about.block)
     assert bytes(got["<urn:x:2>", "conversion"].block) == b""
     whole = found.select(web_archive.record_bytes(F.col("headers"), F.col("block")).alias("r")).first().r
