@@ -21,6 +21,8 @@ from shopstream.schemas import LIVE_SCHEMA, TOPIC_RECORD_SCHEMA
 from shopstream.session import run_folder, use_utc
 from shopstream.sources.archive import read_archive as read_archive_folder
 from shopstream.sources.tables import read_table, spread, stream_table
+from shopstream.sources.topic import DEFAULT_TOPIC
+from shopstream.sources.topic import read_kafka as subscribe
 from shopstream.streaming.archive import start_archive
 from shopstream.streaming.control import (
     ARCHIVE_INTERVAL,
@@ -97,9 +99,22 @@ def backfill_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- streams ------------------------------------------------------------------
 
 
-def read_kafka(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's records as a stream, from the earliest, collected as stored."""
-    records = topic_records(spark, data_dir)
+def read_kafka(
+    spark: SparkSession,
+    data_dir: str,
+    servers: str | None = None,
+    topic: str = DEFAULT_TOPIC,
+    starting_offsets: str = "earliest",
+) -> DataFrame:
+    """The topic's records as a stream, from the earliest, collected as stored.
+
+    With ``servers``, they come from that Kafka cluster instead of the topic table.
+    """
+    if servers:
+        use_utc(spark)
+        records = subscribe(spark, servers, topic, starting_offsets)
+    else:
+        records = topic_records(spark, data_dir)
     return _run_to_parquet(records, "topic-copy", spark, TOPIC_RECORD_SCHEMA)
 
 
@@ -145,7 +160,7 @@ def archive_without_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Parquet archive of completed messages, read back in batch."""
-    return read_archive_folder(spark, run_archive(spark, data_dir))
+    return read_archive(spark, data_dir)
 
 
 def archive_stream_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,25 +169,29 @@ def archive_stream_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_archive_folder(spark, path, partitioned=True)
 
 
-def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The committed files of the archive stream, read in batch."""
-    return read_archive_folder(spark, run_archive(spark, data_dir))
+def read_archive(spark: SparkSession, data_dir: str, archive: str | None = None) -> DataFrame:
+    """The committed files of the archive stream, read in batch.
+
+    ``archive`` is the folder of an existing archive; without it, a new one is written first.
+    """
+    use_utc(spark)
+    return read_archive_folder(spark, archive or run_archive(spark, data_dir))
 
 
-def archive_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_count(spark: SparkSession, data_dir: str, archive: str | None = None) -> DataFrame:
     """Archived rows carrying a transaction id, as ``total_transaction``."""
-    return archive_stream(spark, data_dir).agg(
+    return read_archive(spark, data_dir, archive).agg(
         F.count("transaction_id").alias("total_transaction")
     )
 
 
-def archive_sales_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_sales_performance(spark: SparkSession, data_dir: str, archive: str | None = None) -> DataFrame:
     """Daily sales report over the archive after the batch cleaning rules."""
-    archived = archive_stream(spark, data_dir)
+    archived = read_archive(spark, data_dir, archive)
     return reports.sales_performance(clean_transactions(archived))
 
 
-def daily_archive_vs_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_archive_vs_feed(spark: SparkSession, data_dir: str, archive: str | None = None) -> DataFrame:
     """Per transaction date: cleaned orders and revenue of the batch feed next to the stream archive.
 
     Both paths get the batch cleaning rules, so a difference means one path
@@ -181,7 +200,7 @@ def daily_archive_vs_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from shopstream.plans.batch import clean_transactions as clean_feed
 
-    archived = clean_transactions(archive_stream(spark, data_dir))
+    archived = clean_transactions(read_archive(spark, data_dir, archive))
     return reconcile.daily_reconciliation(clean_feed(spark, data_dir), archived)
 
 
