@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions.money import money_sum
+from shopstream.operators.windows import sliding_window
 
 FEED = "feed"
 ARCHIVE = "archive"
@@ -117,22 +118,47 @@ def late_contributions(live: DataFrame, backfill: DataFrame) -> DataFrame:
     )
 
 
-def retry_inflation(with_retries: DataFrame, without_retries: DataFrame) -> DataFrame:
+def retry_inflation(flagged: DataFrame) -> DataFrame:
     """Per window and category: how much producer retries inflate the window metrics.
 
-    ``with_retries`` are the metrics over every completed record, as the live
-    view counts them; ``without_retries`` the same over one record per
-    (payload, record time). The comparison is the one ``late_contributions``
-    makes, with columns named for what they mean here. Only windows where
-    the two differ are listed.
+    ``flagged`` holds every completed record, as the live view counts them,
+    with ``is_retry`` (``retries.flag_repeats``). Both counts come from one
+    aggregate. Only windows where retries change something are listed, ordered
+    by window, then category (NULL first).
     """
-    names = {
-        "backfill_orders": "orders",
-        "live_orders": "orders_without_retries",
-        "dropped_orders": "repeated_orders",
-        "backfill_revenue": "revenue",
-        "live_revenue": "revenue_without_retries",
-        "dropped_revenue": "repeated_revenue",
-        "dropped_items": "repeated_items",
-    }
-    return late_contributions(without_retries, with_retries).withColumnsRenamed(names)
+    first = ~F.col("is_retry")
+
+    def once(name: str) -> Column:
+        return F.when(first, F.col(name))
+
+    sums = flagged.groupBy(sliding_window("timestamp").alias("window"), "product_category").agg(
+        F.count("transaction_id").alias("orders"),
+        F.count(once("transaction_id")).alias("orders_without_retries"),
+        money_sum("total_amount").alias("_revenue"),
+        money_sum(once("total_amount")).alias("_once_revenue"),
+        F.sum("quantity").alias("_items"),
+        F.sum(once("quantity")).alias("_once_items"),
+    )
+    same = (
+        (F.col("orders") == F.col("orders_without_retries"))
+        & F.col("_items").eqNullSafe(F.col("_once_items"))
+        & F.col("_revenue").eqNullSafe(F.col("_once_revenue"))
+    )
+    revenue, once_revenue = (F.coalesce(x, F.lit(0.0)) for x in ("_revenue", "_once_revenue"))
+    items, once_items = (F.coalesce(x, F.lit(0)) for x in ("_items", "_once_items"))
+    return (
+        sums.where(~same)
+        .select(
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            "product_category",
+            "orders",
+            "orders_without_retries",
+            (F.col("orders") - F.col("orders_without_retries")).alias("repeated_orders"),
+            revenue.alias("revenue"),
+            once_revenue.alias("revenue_without_retries"),
+            (revenue - once_revenue).alias("repeated_revenue"),
+            (items - once_items).alias("repeated_items"),
+        )
+        .orderBy("window_start", F.col("product_category").asc_nulls_first())
+    )

@@ -214,15 +214,13 @@ def topic_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_retry_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per window and category: orders, revenue and items that producer retries add to the live view.
 
-    Both sides are the window metrics recomputed in batch over the whole
-    topic, once over every completed record and once without those flagged as
-    retries. Records are flagged once, by the digest of their payload.
+    Recomputed in batch over the whole topic, in one pass: records are flagged
+    by the digest of their payload, and summed with and without the retries.
     """
     use_utc(spark)
-    live = retries.flag_repeats(parse_with_digest(spread(read_table(spark, data_dir, TOPIC_TABLE))))
-    every = windows.category_window_metrics(live, delay=None)
-    once = windows.category_window_metrics(live.where(~F.col("is_retry")), delay=None)
-    return reconcile.retry_inflation(every, once)
+    live = parse_with_digest(spread(read_table(spark, data_dir, TOPIC_TABLE)))
+    needed = live.select("transaction_id", "product_category", "total_amount", "quantity", "timestamp", "payload_digest")
+    return reconcile.retry_inflation(retries.flag_repeats(needed))
 
 
 def category_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
