@@ -1,12 +1,14 @@
-"""Removal of blocks of lines that other documents hold too, by content-defined chunks.
+"""Removal of blocks of lines that other documents hold too, wherever they stand.
 
-A document's lines are cut into chunks where a rolling hash over neighbouring line hashes says so.
-The cuts move with the lines, so a block that is copied to another place gets the same chunks there,
-whatever stands before it. Every chunk has two lines or more, unless the document has only one.
-Of equal chunks, the first in the document with the smallest id stays and the others go.
+A block is two or more lines in a row. It is found by its pairs of neighbouring lines, and each pair
+is looked up by itself, so a copied block goes from its first line to its last, whatever stands around
+it. Of equal pairs, the first in the document with the smallest id stays and the others go. A line
+that is repeated by itself, between others, stays.
 
-Everything runs in Spark SQL functions. Texts cross the network twice: grouped by chunk, with equal
-chunks combined before, and where the decisions meet the documents. All else is hashes and numbers.
+Blank lines belong to the line before them: they go with it and make no block of their own.
+
+Everything runs in Spark SQL functions. Texts cross the network grouped by pair, with equal pairs
+combined before, and where the decisions meet the documents. All else is hashes and numbers.
 """
 
 from __future__ import annotations
@@ -18,8 +20,10 @@ from pyspark.sql import functions as F
 
 from .storage import stored
 
-#: One in so many lines ends a chunk, before the rule that chunks have two lines.
-CUT_EVERY = 3
+#: Line feeds before a line that is not blank.
+_NEXT_LINE = r"\n(?=[\x20\t\x0B-\r]*+[^\x20\t-\r])"
+#: A pair whose first line is blank, as only a document's first lines can be.
+_BLANK_START = r"^[\x20\t\x0B-\r]*+\n"
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -27,67 +31,48 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def chunks_of(text: Column, cut_every: int = CUT_EVERY) -> Column:
-    """ARRAY<STRING> of a text's chunks of lines; joined by line feeds they give the text again."""
-
-    def cut(parts: Column) -> Column:
-        lines, hashes = parts["lines"], parts["hashes"]
-        last = F.size(lines) - 1
-
-        def hit(i: Column) -> Column:
-            rolled = F.xxhash64(F.get(hashes, i - 1), F.get(hashes, i))
-            return (i >= 1) & (F.pmod(rolled, F.lit(cut_every)) == 0)
-
-        inner = F.when(
-            last >= 3,
-            F.filter(F.sequence(F.lit(1), last - 2), lambda i: hit(i) & ~hit(i - 1)),
-        ).otherwise(F.array().cast("array<int>"))
-        return _let(
-            F.concat(F.array(F.lit(-1)), inner, F.array(last)),
-            lambda ends: F.transform(
-                F.sequence(F.lit(1), F.size(ends) - 1),
-                lambda k: F.array_join(
-                    F.slice(lines, F.get(ends, k - 1) + 2, F.get(ends, k) - F.get(ends, k - 1)),
-                    "\n",
-                ),
-            ),
-        )
+def chunks_of(text: Column) -> Column:
+    """ARRAY<STRING> of a text's lines, each with the blank lines after it.
 
-    lines = F.split(text, "\n", -1)
-    chunks = _let(
-        _let(
-            lines,
-            lambda x: F.struct(
-                x.alias("lines"), F.transform(x, lambda line: F.xxhash64(line)).alias("hashes")
-            ),
+    Joined by line feeds they give the text again. Blank lines at the start are a chunk of their own.
+    """
+    return F.split(text, _NEXT_LINE, -1)
+
+
+def _pairs(text: Column) -> Column:
+    """ARRAY<STRING> of each line of a text with the next one, without the blank lines after them."""
+    lines = F.transform(chunks_of(text), lambda x: F.substring_index(x, "\n", 1))
+    return _let(
+        lines,
+        lambda x: F.zip_with(
+            F.slice(x, 1, F.size(x) - 1), F.slice(x, 2, F.size(x) - 1), lambda a, b: F.concat(a, F.lit("\n"), b)
         ),
-        cut,
     )
-    return F.when(text.isNotNull(), chunks)
 
 
-def drop_repeated_chunks(
-    docs: DataFrame, text: str = "text", doc_id: str = "doc_id", cut_every: int = CUT_EVERY
-) -> DataFrame:
-    """The documents without chunks of lines that occur before, plus ``n_chunks_removed``.
+def drop_repeated_chunks(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """The documents without blocks of lines that occur before, plus ``n_chunks_removed``.
 
-    Chunks are compared byte for byte: they are grouped by their text, and a hash that stands for
-    two different texts removes nothing. Documents stay, even if nothing is left of their text.
-    A null text stays null and a document of one line stays whole. Rows that share an id do not
-    remove each other's chunks, and rows without an id come after all others and never remove
-    anything. A column ``n_chunks_removed`` of the input is replaced.
+    That column counts the lines that went, without blank ones. Lines are compared byte for byte:
+    pairs are grouped by their text, and a hash that stands for two different texts removes nothing.
+    Documents stay, even if nothing is left of their text. A null text stays null and a document of
+    one line stays whole. Rows that share an id do not remove each other's lines, and rows without an
+    id come after all others and never remove anything. A column ``n_chunks_removed`` of the input is
+    replaced.
     """
     kept = docs.drop("n_chunks_removed") if text != "n_chunks_removed" else docs
     body = F.col(f"`{text}`")
     key = [F.col(f"`{doc_id}`").alias("_id"), F.xxhash64(body).alias("_text")]
-    chunks = kept.where(F.contains(body, F.lit("\n"))).select(
-        *key, F.posexplode(chunks_of(body, cut_every)).alias("_no", "_chunk")
+    pairs = (
+        kept.where(F.contains(body, F.lit("\n")))
+        .select(*key, F.posexplode(_pairs(body)).alias("_no", "_pair"))
+        .where(~F.col("_pair").rlike(_BLANK_START))
     )
-    # written before it is joined, so Spark can split the rows of a frequent chunk
+    # written before it is joined, so Spark can split the rows of a frequent pair
     first = stored(
-        chunks.groupBy("_chunk")
+        pairs.groupBy("_pair")
         .agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_count"))
-        .groupBy(F.xxhash64("_chunk").alias("_hash"))
+        .groupBy(F.xxhash64("_pair").alias("_hash"))
         .agg(
             F.min("_first").alias("_first"),
             F.sum("_count").alias("_count"),
@@ -96,24 +81,23 @@ def drop_repeated_chunks(
         .where("_count > 1 and _texts = 1")
         .select("_hash", "_first")
     )
-    places = chunks.select("_id", "_text", "_no", F.xxhash64("_chunk").alias("_hash")).distinct()
+    places = pairs.select("_id", "_text", "_no", F.xxhash64("_pair").alias("_hash")).distinct()
     again = F.row_number().over(Window.partitionBy("_id", "_text", "_hash").orderBy("_no")) > 1
     later = F.col("_first").isNotNull() & (F.col("_id").isNull() | (F.col("_id") > F.col("_first")))
+    both = F.flatten(F.collect_list(F.array("_no", F.col("_no") + 1)))
     flags = (
         places.join(first, "_hash")
         .select("_id", "_text", "_no", "_first", again.alias("_again"))
         .where(later | (F.col("_again") & F.col("_id").isNotNull()))
         .groupBy("_id", "_text")
-        .agg(F.array_sort(F.collect_list("_no")).alias("_gone"))
+        .agg(F.array_sort(F.array_distinct(both)).alias("_gone"))
     )
     joined = kept.join(
         flags,
         F.col(f"`{doc_id}`").eqNullSafe(F.col("_id")) & (F.xxhash64(body) == F.col("_text")),
         "left",
     )
-    left = F.when(F.col("_gone").isNull(), body).otherwise(
-        _without(chunks_of(body, cut_every), F.col("_gone"))
-    )
+    left = F.when(F.col("_gone").isNull(), body).otherwise(_without(chunks_of(body), F.col("_gone")))
     names = [F.col(f"`{x}`") if x != text else left.alias(text) for x in kept.columns]
     removed = F.coalesce(F.size("_gone"), F.lit(0)).cast("long")
     return joined.select(*names, removed.alias("n_chunks_removed"))

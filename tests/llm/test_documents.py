@@ -124,23 +124,40 @@ def test_chunks_of_lines_join_to_the_text(docs):
     chunks = lines.chunks_of(F.col("text"))
     for row in docs.select("text", chunks.alias("chunks")).where("text is not null").collect():
         assert "\n".join(row.chunks) == row.text
-        assert all("\n" in c for c in row.chunks) or len(row.chunks) == 1
-
-
-def test_repeated_chunks_go_and_the_first_stay(docs):
-    split = {r.doc_id: r.c for r in docs.select("doc_id", lines.chunks_of(F.col("text")).alias("c")).collect() if r.doc_id is not None}
-    seen, expected = set(), {}
-    for doc_id in sorted(split):
-        chunks = split[doc_id]
-        if chunks is not None:
-            kept = [c for k, c in enumerate(chunks) if "\n" not in c or (c not in seen and c not in chunks[:k])]
-            seen.update(chunks)
-            expected[doc_id] = "\n".join(kept)
+        assert all(WORD.search(c.split("\n")[0]) for c in row.chunks[1:])
+
+
+def without_repeated_blocks(texts: dict[int, str]) -> dict[int, str]:
+    """The texts without each two lines in a row that occur before; blank lines go with the line before."""
+    seen, left = set(), {}
+    for doc_id in sorted(texts):
+        rows = texts[doc_id].split("\n")
+        full = [k for k, row in enumerate(rows) if WORD.search(row)]
+        gone = set()
+        for a, b in zip(full, full[1:], strict=False):
+            if (rows[a], rows[b]) in seen:
+                end = next((k for k in full if k > b), len(rows))
+                gone.update(range(a, end))
+            seen.add((rows[a], rows[b]))
+        left[doc_id] = "\n".join(row for k, row in enumerate(rows) if k not in gone)
+    return left
+
+
+def test_repeated_blocks_go_and_the_first_stay(docs):
+    expected = without_repeated_blocks(texts_by_id(docs))
     got = by_id(lines.drop_repeated_chunks(docs))
-    assert {i: got[i].text for i in expected} == expected
+    assert {i: got[i].text or "" for i in expected} == expected
     assert got[32].text == "" and got[31].text
 
 
+def test_shared_passages_go_from_their_first_line_to_their_last(spark):
+    passage = [f"shared line {k}" for k in range(7)]
+    rows = [(i, "\n".join([f"own {i}", "", *passage, "", f"last {i}", "single", f"end {i}"])) for i in range(20)]
+    got = by_id(lines.drop_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert got[0].text == rows[0][1]
+    assert all(got[i].text == f"own {i}\n\nlast {i}\nsingle\nend {i}" for i in range(1, 20))
+
+
 def test_mix_comes_near_its_targets(spark):
     rng = random.Random(2)
     rows = [(i, "w " * rng.randint(1, 60), None, rng.choice(["a", "b", "c", None]), None, None) for i in range(800)]
