@@ -2,9 +2,10 @@
 
 Each host's paths form a tree of segments. Numbers become wildcards at once, and so does every
 place in the tree where a host has many different segments. A template is a path from the root. Its
-purity is the share of blocked urls among its labelled ones, smoothed towards the same template on
-all hosts, so hosts whose branch does not differ clearly from the others' are judged with them.
-Urls without a rule are blocked if their template is almost purely blocked.
+purity is the share of blocked urls among its labelled ones. Branches of the same template are merged
+over all hosts, except those whose labels differ clearly from the others'. Merged branches share their
+labels, so a branch without any is judged by them. Urls without a rule are blocked if their branch is
+almost purely blocked.
 
 Everything runs in Spark SQL functions, and the tree is built from counts per distinct shape.
 """
@@ -31,6 +32,8 @@ DEPTH = 3
 VARIABLE_SEGMENTS, VARIABLE_SHARE = 20, 0.1
 #: Labelled urls that the smoothing counts for, and the purity from which a template is blocked.
 SMOOTHING, BLOCKED_PURITY = 10, 0.9
+#: Labelled hosts that a merged branch needs before it judges hosts without labels.
+LABELLED_HOSTS = 3
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -91,8 +94,9 @@ def judge(
 
     Urls are labelled by the rule that fits, or else by the column ``label``, if given: ``block``,
     ``allow`` or null. ``rule`` is null where none fits; the verdict is then the template's. A
-    template without labelled urls on its own host is allowed. Null urls and urls without a host are pages of the empty host. Repeated
-    rows get a row each, and other columns are left out.
+    template without labelled urls on its own host has the verdict of the hosts it is merged with, and
+    is allowed if fewer than ``LABELLED_HOSTS`` of them have labels. Null urls and urls without a host
+    are pages of the empty host. Repeated rows get a row each, and other columns are left out.
     """
     link = F.col(f"`{url}`")
     parts = pages.select(
@@ -121,13 +125,21 @@ def judge(
     expected = F.col("labelled") * rate
     alike = (F.col("blocked") - expected) ** 2 <= 4 * expected * (1 - rate)
     own = (F.col("blocked") + SMOOTHING * rate) / (F.col("labelled") + SMOOTHING)
-    purity = nodes.join(everywhere, "template").withColumn("common", common).select(
-        "host", "template", "labelled", F.when(alike, rate).otherwise(own).alias("purity")
+    compared = nodes.join(everywhere, "template").withColumn("common", common).select(
+        "host", "template", "labelled", "blocked", own.alias("own"), alike.alias("alike")
+    )
+    merged = compared.where("alike").groupBy("template").agg(
+        ((F.sum("blocked") + 0.5 * SMOOTHING) / (F.sum("labelled") + SMOOTHING)).alias("shared"),
+        F.count_if(F.col("labelled") > 0).alias("hosts"),
+    )
+    purity = compared.join(merged, "template", "left").select(
+        "host", "template", F.when(F.col("alike"), F.col("shared")).otherwise(F.col("own")).alias("purity"),
+        ((F.col("labelled") > 0) | (F.col("hosts") >= LABELLED_HOSTS)).alias("supported"),
     )
     known = tree.select(*(F.col(x).alias(f"_{x}") for x in shape), "host", "template")
     known = known.join(purity, ["host", "template"]).drop("host")
     same = reduce(Column.__and__, (F.col(x).eqNullSafe(F.col(f"_{x}")) for x in shape))
-    pure = (F.col("labelled") > 0) & (F.col("purity") >= BLOCKED_PURITY)
+    pure = F.col("supported") & (F.col("purity") >= BLOCKED_PURITY)
     learnt = F.when(pure, "block").otherwise("allow")
     return judged.join(known, same, "left").select(
         F.col("_id").alias(page_id), "host", "path", F.col("_rule.rule").alias("rule"),

@@ -32,6 +32,18 @@ def test_pure_templates_are_blocked(spark):
     assert got[155] == "block" and got[355] == "allow"
 
 
+def test_hosts_without_labels_share_those_of_similar_branches(spark):
+    rows = [(f"http://h{h}.org/{kind}/{i}", label) for h in range(12) for i in range(30)
+            for kind, label in (("ads", "block"), ("news", "allow"), ("mixed", "block" if h % 2 else "allow"))]
+    rows += [(f"http://one.org/rare/{i}", "block") for i in range(100)]
+    rows += [(f"http://fair.org/ads/{i}", "allow") for i in range(30)]
+    new = [f"http://new.org/{kind}/7" for kind in ("ads", "news", "mixed", "rare")]
+    pages = [(i, *row) for i, row in enumerate([*rows, *((url, None) for url in [*new, "http://fair.org/ads/99"])])]
+    frame = spark.createDataFrame(pages, "page_id long, url string, label string")
+    got = {r.page_id - len(rows): r.verdict for r in urls.judge(frame, label="label").collect()}
+    assert [got[i] for i in range(5)] == ["block", "allow", "allow", "allow", "allow"]
+
+
 def test_nearest_vectors(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "CELL_ROWS", 200)  # several cells
     rng = np.random.RandomState(3)
