@@ -1,7 +1,8 @@
 """Personal data in texts: e-mail and IP addresses, card and phone numbers.
 
 Strict patterns find what is certain. Loose generators propose more spans, which may overlap:
-addresses that are written out, numbers without a country code, numbers with unusual separators.
+addresses that are written out, with or without brackets, numbers of 7 to 15 digits in any grouping,
+and card numbers and IP addresses with unusual separators.
 Boosted trees judge each proposal by its format and the words around it.
 
 The trees learn from the documents themselves. What the strict patterns accept in a bounded sample
@@ -40,13 +41,18 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 #: Loose forms by kind. Written-out addresses are found by their "at" and completed to both sides.
-_AT = re.compile(r"\s?[\[({]\s?(?:at|AT|@)\s?[\])}]\s?")
-_REST = re.compile(r"[A-Za-z0-9-]+(?:(?:\.|\s?[\[({]\s?(?:dot|DOT|\.)\s?[\])}]\s?)[A-Za-z0-9-]+)+")
+_AT = re.compile(r"\s?[\[({]\s?(?:at|AT|@)\s?[\])}]\s?|\s(?:at|AT|@)\s")
+_REST = re.compile(
+    r"[A-Za-z0-9-]+(?:(?:\.|\s?[\[({]\s?(?:dot|DOT|\.)\s?[\])}]\s?|\s(?:dot|DOT)\s)[A-Za-z0-9-]+)+"
+)
 _LOOSE = {
     "ip": re.compile(r"(?<![0-9.])[0-9]{1,4}(?:\s?[.\[\]]{1,3}\s?[0-9]{1,4}){3}(?![0-9.])"),
     "card": re.compile(r"(?<![0-9])[0-9]{4}(?:[ ._/\xa0-]?[0-9]{3,6}){2,4}(?![0-9])"),
-    "phone": re.compile(r"(?<![0-9+])(?:00[1-9]{1,3}[ .-]?)?\(?[0-9]{3,4}\)?[ ./-][0-9]{3}[ ./-][0-9]{4}(?![0-9])"),
 }
+#: Groups of digits with up to two separators between them, and the digits that a phone number has.
+_GROUPS = re.compile(r"(?<![0-9+])\(?[0-9]++(?:[ ()./\xa0-]{1,2}[0-9]++)*+")
+_GROUP = re.compile(r"\(?[0-9]+")
+PHONE_DIGITS = range(7, 16)
 _HINTS = re.compile(r"(?i)mail|phone|tel|call|fax|mobile|card|visa|credit|\bip\b|host|contact")
 _AGAINST = re.compile(r"(?i)order|invoice|isbn|version|release|serial|part no|id\b|no\.|#")
 
@@ -121,6 +127,25 @@ class _Taken:
         self.ends.insert(at, end)
 
 
+def _phones(text: str) -> Iterator[tuple[int, int]]:
+    """Numbers of 7 to 15 digits in any grouping; of longer rows of groups, each part of that length."""
+    for row in _GROUPS.finditer(text):
+        if row.end() - row.start() < PHONE_DIGITS[0]:
+            continue
+        if len(_digits(row[0])) in PHONE_DIGITS:
+            yield row.span()
+            continue
+        groups = [(m.start(), m.end(), len(m[0].lstrip("("))) for m in _GROUP.finditer(text, *row.span())]
+        for k, (start, _, _) in enumerate(groups):
+            size = 0
+            for _, end, digits in islice(groups, k, k + PHONE_DIGITS[-1]):
+                size += digits
+                if size > PHONE_DIGITS[-1]:
+                    break
+                if size in PHONE_DIGITS:
+                    yield start, end
+
+
 def proposals(text: str) -> Iterator[tuple[str, int, int]]:
     """Spans that may be personal data, by loose forms; they may overlap."""
     for at in _AT.finditer(text):
@@ -130,13 +155,16 @@ def proposals(text: str) -> Iterator[tuple[str, int, int]]:
             yield "email", at.start() - len(local[0]), rest.end()
     for kind, form in _LOOSE.items():
         for found in form.finditer(text):
-            if kind == "phone" or _valid(kind, found[0]):
+            if _valid(kind, found[0]):
                 yield kind, *found.span()
+    for span in _phones(text):
+        yield "phone", *span
 
 
 def features(kind: str, text: str, start: int, end: int) -> list[float]:
     """Format of a span and hints in the words around it."""
-    span, digits = text[start:end], _digits(text[start:end])
+    span = text[start:end]
+    digits = _digits(span) if kind != "email" else ""  # addresses may be of any length, with digits or without
     before = text[max(0, start - AROUND) : start]
     parts = [int(x) for x in re.findall(r"[0-9]{1,9}", span)]
     return [
@@ -145,22 +173,31 @@ def features(kind: str, text: str, start: int, end: int) -> list[float]:
         float(kind == "card" and luhn(digits or "1")),
         max(parts, default=0) if kind == "ip" else 0,
         len(set(digits)),
-        sum(not c.isalnum() for c in span),
+        sum(not c.isalnum() for c in span) if digits else 0,
         len({c for c in span if not c.isalnum()}),
         float("(" in span),
         float(bool(_HINTS.search(before))),
         float(bool(_AGAINST.search(before))),
         float(before[-1:].isalnum() or text[end : end + 1].isalnum()),
+        max(map(len, re.findall(r"[0-9]+", span)), default=0) if digits else 0,
+        float(span.lstrip("(").startswith("0")),
+        float("." in span.split()[-1]),
     ]
 
 
-def _rewritten(kind: str, span: str) -> str:
-    """A certain find in a loose form."""
+def _rewritten(kind: str, span: str) -> list[str]:
+    """A certain find in loose forms."""
     if kind == "email":
-        return span.replace("@", " [at] ").replace(".", " [dot] ")
+        return [span.replace("@", a).replace(".", b) for a, b in ((" [at] ", " [dot] "), (" [at] ", "."), (" at ", " dot "))]
     if kind == "phone":
-        return re.sub(r"^\+[0-9]{1,3} ?", "", span)
-    return re.sub(r"[ -]", "", span) if kind == "card" else span.replace(".", "[.]")
+        national = re.sub(r"^\+[0-9]{1,3} ?", "", span)
+        digits = _digits(national)
+        if len(digits) + 1 not in PHONE_DIGITS:
+            return [national]
+        pairs = " ".join(re.findall("..?", "0" + digits))
+        threes = " ".join(re.findall("[0-9]{3}(?:[0-9](?![0-9]))?|[0-9]+", digits))
+        return [national, digits, pairs, threes, f"0{digits[:2]} {digits[2:6]} {digits[6:]}".strip(), f"0{digits[:2]} {digits[2:]}"]
+    return [re.sub(r"[ -]", "", span) if kind == "card" else span.replace(".", "[.]")]
 
 
 def examples(text: str) -> Iterator[tuple[list[float], int]]:
@@ -170,17 +207,24 @@ def examples(text: str) -> Iterator[tuple[list[float], int]]:
     for kind, spans in strict.items():
         for start, end in spans:
             before = text[max(0, start - AROUND) : start]
-            loose = before + _rewritten(kind, text[start:end])
-            yield features(kind, loose + text[end : end + 2], len(before), len(loose)), 1
+            for form in _rewritten(kind, text[start:end]):
+                loose = before + form
+                yield features(kind, loose + text[end : end + 2], len(before), len(loose)), 1
+            if kind == "phone":  # its own grouping tells it also where no word does
+                own = _rewritten(kind, text[start:end])[0]
+                yield features(kind, own + text[end : end + 2], 0, len(own)), 1
+            if kind == "email":  # a site that is named after "at" is no address
+                site = before + "look at " + text[start:end].partition("@")[2]
+                yield features(kind, site + text[end : end + 2], len(before), len(site)), 0
     for kind, start, end in proposals(text):
         if not taken.meets(start, end):
             row = features(kind, text, start, end)
-            if row[9]:  # else it may be right
+            if row[9] or (kind == "phone" and not row[8]):  # else it may be right
                 yield row, 0
     for found in re.finditer(r"[0-9][0-9 .()/-]{5,30}[0-9]", text):
         start, end = found.span()
-        if not taken.meets(start, end):
-            yield features("card" if len(_digits(found[0])) > 12 else "phone", text, start, end), 0
+        if not taken.meets(start, end) and len(_digits(found[0])) > 12:
+            yield features("card", text, start, end), 0
 
 
 @dataclass

@@ -239,6 +239,32 @@ def test_trees_find_loose_forms_and_leave_other_numbers(spark):
         assert [x[0] for x in found] == ([kind] if kind else []), text
 
 
+def test_national_numbers_and_written_out_addresses_are_proposed():
+    # numbers and addresses are made up
+    numbers = ["020 7946 0958", "01 23 45 67 89", "612 345 678", "030 1234567", "5551234567", "(476) 555-6291"]
+    for kind, span in [*(("phone", x) for x in numbers), ("email", "jo at ex dot org"), ("email", "jo at ex.org")]:
+        text = f"so {span}, they said"
+        assert (kind, 3, 3 + len(span)) in list(personal.proposals(text)), span
+    two = "020 7946 0958 020 7946 0959"
+    assert {two[a:b] for _, a, b in personal.proposals(two)} >= {two[:13], two[14:]}
+
+
+def test_trees_find_numbers_in_other_groupings(spark):
+    # people, addresses and numbers here are made up
+    rng = random.Random(6)
+    rows = []
+    for i in range(400):
+        number = f"{rng.randint(200, 999)} {rng.randint(100, 999)} {rng.randint(100, 999)}"
+        rows += [(f"call +44 {number} or mail p{i}@mail{i % 7}.example.com now",)]
+        rows += [(f"order {rng.randint(10**7, 10**9)} of {rng.randint(10, 28)}.{rng.randint(10, 12)}.2024 came",)]
+    model = personal.train(spark.createDataFrame(rows, "text string"))
+    held_out = {"call 020 7946 0958 today": "phone", "call 01 23 45 67 89 today": "phone", "call 612 345 678 today": "phone",
+                "call 030 1234567 today": "phone", "call 5551234567 today": "phone", "or mail jo at ex dot org now": "email",
+                "please look at example.com now": None, "order 20794609 came": None, "it was 12.11.2024 then": None}
+    found = {text: [x[0] for x in model.more_spans(text, personal.strict_spans(text))] for text in held_out}
+    assert found == {text: [kind] if kind else [] for text, kind in held_out.items()}
+
+
 def test_redaction_keeps_the_rest(spark):
     model = personal.Model([], dict.fromkeys(personal.KINDS, float("inf")))
     frame = spark.createDataFrame([("é to a.b@c.example, +1 (476) 555-6291.",), ("",), (None,)], "text string")
