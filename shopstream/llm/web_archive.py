@@ -1,7 +1,7 @@
 """Derived WARC records: metadata and plain text for each response of a web archive.
 
 A record is a row with ``headers``, a map of its named fields, and ``block``, its content. For a
-response, the block is the HTTP message as it came. Both derived records name the response in
+response, the block is the HTTP message as it came; chunked and compressed bodies are decoded. Both derived records name the response in
 ``WARC-Refers-To``, and repeat its address and date. Their own ids are computed from the response's
 id, so a task that runs again writes the same records.
 """
@@ -13,6 +13,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -28,6 +29,7 @@ _TAG = re.compile(r"<[/!?a-zA-Z][^<>]*>")
 _TITLE = re.compile(r"(?is)<title\b[^<>]*>(.*?)</title")
 _LINK = re.compile(r"""(?i)<a\s[^<>]*?\bhref\s*=\s*(?:"([^"<>]*)"|'([^'<>]*)'|([^\s"'<>]+))""")
 _CHARSET = re.compile(r"(?i)charset\s*=\s*[\"']?([\w.:-]+)")
+_CHUNK = re.compile(rb"([0-9A-Fa-f]{1,16})[ \t]*(?:;[^\r\n]*)?\r\n")
 
 RECORD = "record_id string, warc_type string, refers_to string, headers map<string,string>, block binary"
 
@@ -44,14 +46,66 @@ def visible_text(page: str) -> str:
     return "\n".join(line for line in lines if line)
 
 
-def _split_message(block: bytes) -> tuple[str, dict[str, str], bytes]:
-    """Status line, fields by lower-case name, and body of an HTTP message."""
+def _split_message(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
+    """Status line, fields in order with lower-case names, and body of an HTTP message."""
     head, found, body = block.partition(b"\r\n\r\n")
     if not found or not head.startswith(b"HTTP/"):
-        return "", {}, block
+        return "", [], block
     status, *fields = head.decode("latin-1").split("\r\n")
     pairs = (x.partition(":") for x in fields)
-    return status, {name.strip().lower(): value.strip() for name, _, value in pairs}, body
+    return status, [(name.strip().lower(), value.strip()) for name, _, value in pairs], body
+
+
+def _codings(fields: list[tuple[str, str]], name: str) -> list[str]:
+    """The codings that a field names, the last applied first."""
+    named = ",".join(value for key, value in fields if key == name).lower().split(",")
+    return [x.strip().removeprefix("x-") for x in reversed(named)]
+
+
+def _unchunked(body: bytes) -> bytes:
+    """A chunked body in one piece, as far as it goes; a body that does not start with a chunk as it is."""
+    parts, at = [], 0
+    while size := _CHUNK.match(body, at):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(body[size.end() : size.end() + length])
+        at = size.end() + length + 2
+    return b"".join(parts) if parts else body
+
+
+def _inflated(body: bytes, window: int) -> bytes:
+    """All members of compressed data, as far as they can be read."""
+    parts = []
+    while body:
+        member = zlib.decompressobj(window)
+        try:
+            # in steps, so that what comes before a broken place stays
+            for start in range(0, len(body), 4096):
+                parts.append(member.decompress(body[start : start + 4096]))
+                if member.eof:
+                    body = member.unused_data + body[start + 4096 :]
+                    break
+            else:
+                break
+        except zlib.error:
+            break
+    return b"".join(parts)
+
+
+def _uncompressed(body: bytes, coding: str) -> bytes:
+    """The body without a content coding; as it is if it does not have that coding after all."""
+    if coding == "gzip":
+        return _inflated(body, 31) if body.startswith(b"\x1f\x8b") else body
+    if coding == "deflate":  # with or without the zlib header
+        return _inflated(body, 15) or _inflated(body, -15) or body
+    if coding in ("br", "zstd"):
+        try:
+            with pa.input_stream(pa.BufferReader(body), compression={"br": "brotli"}.get(coding, coding)) as stream:
+                return stream.read()
+        except OSError:
+            return body
+    return body
 
 
 def _decoded(body: bytes, content_type: str) -> str:
@@ -65,14 +119,19 @@ def _decoded(body: bytes, content_type: str) -> str:
 def _derive(headers: dict[str, str], block: bytes) -> Iterator[dict]:
     source = headers.get("WARC-Record-ID") or ""
     status, fields, body = _split_message(block)
-    page = _decoded(body, fields.get("content-type", ""))
+    if "chunked" in _codings(fields, "transfer-encoding"):
+        body = _unchunked(body)
+    content = body
+    for coding in [*_codings(fields, "transfer-encoding"), *_codings(fields, "content-encoding")]:
+        content = _uncompressed(content, coding)
+    page = _decoded(content, next((value for name, value in fields if name == "content-type"), ""))
     title = _TITLE.search(page)
     about = [
         ("http-status", status.split(" ")[1] if " " in status else ""),
         ("title", " ".join(html.unescape(title[1]).split()) if title else ""),
         ("source-block-digest", headers.get("WARC-Block-Digest") or digest(block)),
         ("source-payload-digest", headers.get("WARC-Payload-Digest") or digest(body)),
-        *((f"http-{name}", " ".join(value.split())) for name, value in fields.items()),
+        *((f"http-{name}", " ".join(value.split())) for name, value in fields),
         *(("outlink", " ".join(html.unescape("".join(x)).split())) for x in _LINK.findall(page)),
     ]
     metadata = "".join(f"{name}: {value}\r\n" for name, value in about if value).encode()

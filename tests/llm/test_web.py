@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
+import zlib
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,3 +97,27 @@ def test_derived_records_refer_to_their_response(spark):
     assert bytes(whole).startswith(b"WARC/1.1\r\n") and bytes(whole).endswith(b"\r\n\r\n")
     with pytest.raises(Exception, match="headers"):
         web_archive.derived_records(spark.range(1))
+
+
+def test_chunked_and_compressed_responses_are_decoded(spark):
+    page = ("<title>A</title><p>One é</p><a href='/z'>Two</a>" + "<p>more</p>" * 2000).encode()
+    raw = zlib.compressobj(wbits=-15)
+    packed = gzip.compress(page[:60]) + gzip.compress(page[60:])
+    chunked = b"".join(b"%x;a=b\r\n%s\r\n" % (len(packed[k : k + 50]), packed[k : k + 50]) for k in range(0, len(packed), 50))
+    bodies = {
+        "Content-Encoding: gzip": packed,
+        "Content-Encoding: deflate": zlib.compress(page),
+        "Content-Encoding: Deflate": raw.compress(page) + raw.flush(),
+        "Content-Encoding: br": pa.compress(page, "brotli", asbytes=True),
+        "Transfer-Encoding: chunked\r\nContent-Encoding: x-gzip": chunked + b"0\r\n\r\n",
+        "Transfer-Encoding: chunked\r\nContent-Encoding:  gzip": page,  # decoded before it was archived
+    }
+    head = "HTTP/1.1 200 OK\r\nSet-Cookie: a=1\r\nSet-Cookie: b=2\r\n"
+    rows = [({"WARC-Type": "response", "WARC-Record-ID": name}, f"{head}{name}\r\n\r\n".encode() + body) for name, body in bodies.items()]
+    found = web_archive.derived_records(spark.createDataFrame(rows, "headers map<string,string>, block binary"))
+    got = {(r.refers_to, r.warc_type): bytes(r.block) for r in found.collect()}
+    for name in bodies:
+        assert got[name, "conversion"].decode() == "One é\nTwo" + "\nmore" * 2000, name
+        about = got[name, "metadata"]
+        assert b"title: A\r\n" in about and b"outlink: /z\r\n" in about
+        assert b"http-set-cookie: a=1\r\nhttp-set-cookie: b=2\r\n" in about
