@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import lines, mixing, neighbours, personal, quality, repeats, similar, tokens, urls
+from . import collocations, cover_tree, lines, mixing, neighbours, personal, quality, repeats, resampling, similar
+from . import tokens, urls
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -97,3 +98,18 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     return neighbours.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's links to others with a cosine of 0.9 or more, and the group they form."""
+    return cover_tree.similar_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tenth of the documents that reads most like the benchmark texts, drawn by weight and chance."""
+    return resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
