@@ -31,7 +31,7 @@ LONGEST, LEAST, SUBSUMED = 3, 10, 50
 #: Phrases listed for each language.
 TOP = 2000
 #: Texts counted together hold about so many bytes (a longer text is taken alone).
-STEP_BYTES = 32_000_000
+STEP_BYTES = 5_000_000
 #: Words of the corpus for each task that merges stripes, and bits that mark frequent phrases (16 MB).
 MERGE_WORDS, BITS = 500_000, 2**27
 #: Parts in which a language's phrases are ranked before its best are.
@@ -118,11 +118,15 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _count_stripes(size: int, frequent: list[np.ndarray], parts: int):
     """Stripes of prefixes with ``size - 1`` words, packed into one row for each language and merging task.
 
-    ``prefix`` and ``width`` name the stripes and how many of the next words belong to each.
+    ``prefix`` and ``width`` name the stripes and how many of the next words belong to each. Words are
+    joined by spaces and prefixes by line ends, which takes a third of the room of arrays of strings.
     """
 
-    def lists(edges: np.ndarray, values: pa.Array) -> pa.Array:
-        return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), values)
+    def lists(edges: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(values))
+
+    def joined(edges: np.ndarray, words: pa.Array, mark: str) -> pa.Array:
+        return pc.binary_join(lists(edges, words), pa.scalar(mark, words.type)).cast(pa.string())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _steps(batches):
@@ -148,10 +152,10 @@ def _count_stripes(size: int, frequent: list[np.ndarray], parts: int):
                 [
                     pa.array(part[row]),
                     words.lang_names.take(pa.array(langs[row])),
-                    lists(stripes_of_row, pc.binary_join_element_wise(*names, pa.scalar(" ", pa.large_string())).cast(pa.string())),
-                    lists(stripes_of_row, pa.array(np.diff(np.append(stripe, len(starts))))),
-                    lists(words_of_row, words.names.take(pa.array(after)).cast(pa.string())),
-                    lists(words_of_row, pa.array(counts)),
+                    joined(stripes_of_row, pc.binary_join_element_wise(*names, pa.scalar(" ", pa.large_string())), "\n"),
+                    lists(stripes_of_row, np.diff(np.append(stripe, len(starts))).astype(np.int32)),
+                    joined(words_of_row, words.names.take(pa.array(after)), " "),
+                    lists(words_of_row, counts.astype(np.int32)),
                 ],
                 ["part", "lang", "prefix", "width", "next", "n"],
             )
@@ -164,16 +168,19 @@ def _merge_stripes(least: int):
 
     def merge(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        prefixes, widths, after, n = (
-            pc.list_flatten(table.column(x)).combine_chunks() for x in ("prefix", "width", "next", "n")
+        widths, n = (pc.list_flatten(table.column(x)).combine_chunks() for x in ("width", "n"))
+        prefixes, after = (
+            pc.list_flatten(pc.split_pattern(table.column(x).cast(pa.large_string()), mark)).combine_chunks()
+            for x, mark in (("prefix", "\n"), ("next", " "))
         )
-        sizes = pc.list_value_length(table.column("next")).to_numpy()
+        sizes = pc.list_value_length(table.column("n")).to_numpy()
         langs = table.column("lang").take(pa.array(np.repeat(np.arange(len(table)), sizes)))
         prefixes = prefixes.take(pa.array(np.repeat(np.arange(len(prefixes)), widths.to_numpy())))
         flat = pa.table({"lang": langs, "prefix": prefixes, "next": after, "n": n})
         merged = flat.group_by(["lang", "prefix", "next"], use_threads=False).aggregate([("n", "sum")])
-        merged = merged.rename_columns(["lang", "prefix", "next", "n"])
-        return merged.filter(pc.greater_equal(merged.column("n"), least))
+        merged = merged.filter(pc.greater_equal(merged.column("n_sum"), least))
+        phrases = pc.binary_join_element_wise(merged["prefix"], merged["next"], pa.scalar(" ", pa.large_string()))
+        return pa.table({"lang": merged["lang"], "phrase": phrases.cast(pa.string()), "n": merged["n_sum"]})
 
     return merge
 
@@ -223,15 +230,12 @@ def phrase_counts(
     levels = [stored(counted.where((F.col("n") >= least) | F.col("phrase").isNull()).withColumn("size", size))]
     total = levels[0].where("size = 0").agg(F.sum("n")).first()[0] or 0
     parts = total // MERGE_WORDS + 1
-    frequent, fields = [], "prefix array<string>, width array<long>, next array<string>, n array<long>"
+    frequent, fields = [], "prefix string, width array<int>, next string, n array<int>"
     for size in range(2, longest + 1):
         frequent.append(_bitmap(levels[-1].where("phrase is not null"), size - 1))
         stripes = rows.mapInArrow(_count_stripes(size, list(frequent), parts), f"part long, lang string, {fields}")
-        merged = stripes.groupBy("part").applyInArrow(
-            _merge_stripes(least), "lang string, prefix string, next string, n long"
-        )
-        phrase = F.concat_ws(" ", "prefix", "next").alias("phrase")
-        levels.append(stored(merged.select("lang", phrase, "n", F.lit(size).alias("size"))))
+        merged = stripes.groupBy("part").applyInArrow(_merge_stripes(least), "lang string, phrase string, n long")
+        levels.append(stored(merged.withColumn("size", F.lit(size))))
     return reduce(DataFrame.unionByName, levels).select("lang", "phrase", "size", "n")
 
 
