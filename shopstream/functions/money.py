@@ -59,3 +59,22 @@ def weighted_money_sum(amount: Column | str, weight: Column | str) -> Column:
     return F.when(without_decimal_form > 0, F.sum(amount * weight)).otherwise(
         F.sum(exact * weight.cast(T.DecimalType(10, 0))).cast(T.DoubleType())
     )
+
+
+def money_parts(amount: Column | str) -> Column:
+    """Aggregate: a struct from which ``merged_money_sum`` makes the sum over several groups."""
+    amount = _col(amount)
+    exact = to_exact(amount)
+    return F.struct(
+        F.sum(exact).alias("exact"),
+        F.sum(amount).alias("plain"),
+        F.count_if(amount.isNotNull() & exact.isNull()).alias("without_decimal_form"),
+        F.count(amount).alias("amounts"),
+    )
+
+
+def merged_money_sum(parts: str) -> Column:
+    """Aggregate: what ``money_sum`` gives over the rows of all groups whose ``money_parts`` these are."""
+    return F.when(F.sum(f"{parts}.without_decimal_form") > 0, F.sum(f"{parts}.plain")).otherwise(
+        F.sum(f"{parts}.exact").cast(T.DoubleType())
+    )

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from pathlib import Path
+
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from shopstream.operators.reconcile import late_contributions
 from shopstream.plans import live, replay
+from shopstream.operators.messages import decode_payload
 from shopstream.plans.oracles import with_shared_steps
+from shopstream.schemas import TOPIC_RECORD_SCHEMA
+from shopstream.sources.topic import read_topic_files
+from shopstream.streaming.late import read_late_records, read_split_metrics, start_split_metrics
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +71,56 @@ def test_late_data_replay_matches_the_stated_watermark_rule(spark, small_dir, re
         assert revenue == pytest.approx(want[key][0])
 
 
+def test_late_records_are_kept_in_the_run_of_the_metrics(spark, small_dir, replayed, monkeypatch):
+    runs, read = [], replay.read_late_records
+    monkeypatch.setattr(replay, "read_late_records", lambda s, folder: runs.append(folder) or read(s, folder))
+    got = [
+        (r.partition, r.offset, r.timestamp, bytes(r.value), r.micro_batch, r.lost_windows)
+        for r in replay.late_records(spark, small_dir).collect()
+    ]
+    want = [
+        (p, o, t.replace(tzinfo=None), v, b, [w.replace(tzinfo=None) for w in lost])
+        for p, o, t, v, b, lost in tables(small_dir).sql(replay.LATE_RECORDS_SQL).fetchall()
+    ]
+    assert sorted(got) == sorted(want) != []
+    # the metrics of the same run hold all other records, as Spark's own watermarked aggregate does
+    columns = ["window_start", "window_end", "product_category", "order_count", "total_items_sold"]
+    kept = {tuple(r[c] for c in columns): r for r in read_split_metrics(spark, runs[0]).collect()}
+    native = {tuple(r[c] for c in columns): r for r in replayed.collect()}
+    assert set(kept) == set(native)
+    for key, row in kept.items():
+        assert (row.revenue, row.avg_order_value) == pytest.approx((native[key].revenue, native[key].avg_order_value))
+        assert abs(row.unique_customers - native[key].unique_customers) <= 2
+
+
+def test_a_repeated_micro_batch_replaces_its_folders(spark, scratch):
+    """Two runs on one checkpoint, the second after the last commit was lost: as if run once."""
+
+    def add(minute, second):
+        value = f'{{"transaction_id": "T", "customer_id": "{minute}", "status": "completed", "total_amount": 2.5}}'
+        time = dt.datetime(2024, 3, 31, 6, minute, second, tzinfo=dt.timezone.utc)
+        record = (None, value.encode(), "transactions", 0, minute, time, 0)
+        spark.createDataFrame([record], TOPIC_RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+
+    def run():
+        records = read_topic_files(spark, f"{scratch}/topic")
+        own = records.select("partition", "offset", "timestamp", "value", F.inline(F.array(decode_payload(F.col("value")))))
+        start_split_metrics(own, f"{scratch}/out", f"{scratch}/checkpoint", interval=None).awaitTermination()
+
+    for minute, second in ((30, 10), (5, 0), (28, 45), (31, 10)):
+        add(minute, second)
+        run()
+    commits = sorted(Path(f"{scratch}/checkpoint/commits").glob("[0-9]*"))
+    assert len(commits) == 4
+    for file in (commits[-1], commits[-1].with_name(f".{commits[-1].name}.crc")):
+        file.unlink(missing_ok=True)
+    run()
+    late = {r.offset: len(r.lost_windows) for r in read_late_records(spark, f"{scratch}/out").collect()}
+    assert late == {5: 2, 28: 1}
+    metrics = read_split_metrics(spark, f"{scratch}/out").collect()
+    assert [r.revenue for r in metrics] == [2.5] * 5
+
+
 def test_an_existing_archive_is_read_and_not_written_again(spark, small_dir, monkeypatch):
     archive = live.run_archive(spark, small_dir)
     rows = live.read_archive(spark, small_dir, archive)
