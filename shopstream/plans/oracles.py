@@ -23,6 +23,7 @@ SHARED_STEPS = {
     "feed": "feed_rows.sql",
     "parsed": "parsed_timestamps.sql",
     "clean": "clean_rows.sql",
+    "clean_lines": "clean_lines.sql",
     "processed": "processed_rows.sql",
     "messages": "message_rows.sql",
     "live": "live_transactions.sql",
@@ -176,6 +177,11 @@ QUERY_FILES = {
     "flash_sale_report": "flash_sale_report.sql",
     "live_vs_history": "live_vs_history.sql",
     "compact_archive": "archive_partitioned.sql",
+    "live_visits": "live_visits.sql",
+    "payment_recovery": "payment_recovery.sql",
+    "daily_sales_updates": "daily_sales_updates.sql",
+    "sales_cube": "sales_cube.sql",
+    "live_price_check": "live_price_check.sql",
 }
 
 

@@ -14,11 +14,11 @@ from collections import Counter
 import duckdb
 import pytest
 
-from shopstream.plans import batch, insight, live, producer
+from shopstream.plans import batch, follow_up, insight, live, producer, summaries
 from shopstream.plans.oracles import oracle_queries
 
 TABLES = ["txn_json", "txn_messages", "order_lines", "catalog", "shoppers"]
-MODULES = (batch, producer, live, insight)
+MODULES = (batch, producer, live, insight, follow_up, summaries)
 ORACLES = oracle_queries()
 JOBS = {
     name: getattr(module, name)
