@@ -45,3 +45,29 @@ def encode_messages(df: DataFrame, timestamp: Column) -> DataFrame:
         F.to_json(F.struct(*MESSAGE_FIELDS)).cast("binary").alias("value"),
         timestamp.alias("timestamp"),
     )
+
+
+def unreadable_messages(records: DataFrame) -> DataFrame:
+    """The records from which decoding loses something, unchanged, with ``bad_fields``.
+
+    That is ``value`` alone if the payload is no JSON object, and otherwise the fields whose value is of
+    another type than expected. Missing fields and JSON null lose nothing. The payload is parsed a second
+    time, into text, to tell a value that can't be read from one that isn't there.
+    """
+    text = F.col("value").cast("string")
+    given = F.when(F.is_valid_utf8(text), F.from_json(text, "map<string,string>"))
+    both = F.struct(given.alias("given"), decode_payload(F.col("value")).alias("decoded"))
+    place = ["partition", "offset", "timestamp", "value"]
+    lost = F.array_compact(
+        F.array(
+            *(
+                F.when(F.element_at("given", F.lit(name)).isNotNull() & F.col("decoded")[name].isNull(), F.lit(name))
+                for name in MESSAGE_FIELDS
+            )
+        )
+    )
+    return (
+        records.select(*place, F.inline(F.array(both)))
+        .select(*place, F.when(F.col("given").isNull(), F.array(F.lit("value"))).otherwise(lost).alias("bad_fields"))
+        .where(F.size("bad_fields") > 0)
+    )

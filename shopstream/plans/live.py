@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shopstream.operators import reconcile, reports, retries, windows
 from shopstream.operators.cleaning import clean_transactions
 from shopstream.operators.messages import decode_messages as decode
+from shopstream.operators.messages import unreadable_messages as unreadable
 from shopstream.schemas import LIVE_SCHEMA, TOPIC_RECORD_SCHEMA
 from shopstream.session import run_folder, use_utc
 from shopstream.sources.archive import read_archive as read_archive_folder
@@ -27,10 +28,8 @@ from shopstream.streaming.archive import start_archive
 from shopstream.streaming.control import (
     ARCHIVE_INTERVAL,
     METRICS_INTERVAL,
+    ProgressLog,
     await_queries,
-    batch_progress,
-    keep_progress,
-    progress_table,
 )
 from shopstream.streaming.control import stop_queries as stop_all
 from shopstream.streaming.dashboard import start_realtime_dashboard
@@ -123,6 +122,11 @@ def parse_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_to_parquet(parse_live(topic_records(spark, data_dir)), "live", spark, LIVE_SCHEMA)
 
 
+def unreadable_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine table of the messages that can't be read, or not all fields of them."""
+    return _run_to_parquet(unreadable(topic_records(spark, data_dir)), "unreadable-messages", spark)
+
+
 def run_archive(
     spark: SparkSession, data_dir: str, partition_by_date: bool = False, out: str | None = None
 ) -> str:
@@ -283,17 +287,15 @@ def console_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     live = parse_live(topic_records(spark, data_dir))
     run = run_folder(spark, "console")
-    keep_progress(spark)
-    query = start_metrics(windows.category_window_metrics(live), "console", f"{run}/checkpoint", None, None)
-    await_queries([query])
-    return progress_table(spark, [("metrics", AVAILABLE_NOW, query)]).withColumn(
-        "shown_rows", F.least(F.col("changed_rows"), F.lit(CONSOLE_ROWS))
-    )
+    with ProgressLog(spark, f"{run}/progress") as log:
+        query = start_metrics(windows.category_window_metrics(live), "console", f"{run}/checkpoint", None, None)
+        await_queries([query])
+        batches = log.table([("metrics", AVAILABLE_NOW, query)])
+    return batches.withColumn("shown_rows", F.least(F.col("changed_rows"), F.lit(CONSOLE_ROWS)))
 
 
 def _dashboard_on_live_triggers(spark: SparkSession, data_dir: str, label: str):
     run = run_folder(spark, label)
-    keep_progress(spark)
     return start_realtime_dashboard(
         topic_records(spark, data_dir),
         archive_path=f"{run}/archive",
@@ -314,25 +316,25 @@ def trigger_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     backfill archive uses the available-now trigger and stops by itself.
     Returns the micro-batches of the three queries, labelled with their trigger.
     """
-    dashboard = _dashboard_on_live_triggers(spark, data_dir, "triggers")
-    try:
-        for query in dashboard.queries:
-            query.processAllAvailable()
-    finally:
-        dashboard.stop()
     backfill = run_folder(spark, "backfill-archive")
-    query = start_archive(
-        parse_live(topic_records(spark, data_dir)), f"{backfill}/data", f"{backfill}/checkpoint", interval=None
-    )
-    await_queries([query])
-    return progress_table(
-        spark,
-        [
-            ("archive", ARCHIVE_INTERVAL, dashboard.archive),
-            ("metrics", METRICS_INTERVAL, dashboard.metrics),
-            ("backfill archive", AVAILABLE_NOW, query),
-        ],
-    )
+    with ProgressLog(spark, f"{backfill}/progress") as log:
+        dashboard = _dashboard_on_live_triggers(spark, data_dir, "triggers")
+        try:
+            for query in dashboard.queries:
+                query.processAllAvailable()
+        finally:
+            dashboard.stop()
+        query = start_archive(
+            parse_live(topic_records(spark, data_dir)), f"{backfill}/data", f"{backfill}/checkpoint", interval=None
+        )
+        await_queries([query])
+        return log.table(
+            [
+                ("archive", ARCHIVE_INTERVAL, dashboard.archive),
+                ("metrics", METRICS_INTERVAL, dashboard.metrics),
+                ("backfill archive", AVAILABLE_NOW, query),
+            ]
+        )
 
 
 def stop_queries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,33 +344,30 @@ def stop_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     per query: whether it was active before and after the stop, its
     micro-batches and input rows, and the stop or query error (NULL if none).
     """
-    dashboard = _dashboard_on_live_triggers(spark, data_dir, "stop")
-    roles = {"archive": dashboard.archive, "metrics": dashboard.metrics}
-    try:
-        for query in dashboard.queries:
-            query.processAllAvailable()
-    finally:
-        active_before = {role: query.isActive for role, query in roles.items()}
-        stop_error = None
+    with ProgressLog(spark, f"{run_folder(spark, 'stop')}/progress") as log:
+        dashboard = _dashboard_on_live_triggers(spark, data_dir, "stopped")
+        roles = {"archive": dashboard.archive, "metrics": dashboard.metrics}
         try:
-            stop_all(dashboard.queries)
-        except RuntimeError as err:
-            stop_error = str(err)
+            for query in dashboard.queries:
+                query.processAllAvailable()
+        finally:
+            active_before = {role: query.isActive for role, query in roles.items()}
+            stop_error = None
+            try:
+                stop_all(dashboard.queries)
+            except RuntimeError as err:
+                stop_error = str(err)
+        batches = log.table([(role, "", query) for role, query in roles.items()])
     rows = []
     for role, query in roles.items():
         failure = query.exception()
-        progress = batch_progress(query)
-        rows.append(
-            (
-                role,
-                active_before[role],
-                query.isActive,
-                len(progress),
-                sum(p.get("numInputRows", 0) for p in progress),
-                str(failure) if failure is not None else stop_error,
-            )
-        )
-    return spark.createDataFrame(
-        rows,
-        "query string, active_before_stop boolean, active_after_stop boolean, batches long, input_rows long, error string",
+        error = str(failure) if failure is not None else stop_error
+        rows.append((role, active_before[role], query.isActive, error))
+    ended = spark.createDataFrame(
+        rows, "query string, active_before_stop boolean, active_after_stop boolean, error string"
     )
+    done = batches.groupBy("query").agg(F.count(F.lit(1)).alias("batches"), F.sum("input_rows").alias("input_rows"))
+    return ended.join(done, "query", "left").select(
+        "query", "active_before_stop", "active_after_stop",
+        *(F.coalesce(c, F.lit(0)).alias(c) for c in ("batches", "input_rows")), "error",
+    )

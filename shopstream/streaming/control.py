@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+import json
+import threading
 import time
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 # Micro-batch intervals: the archive every 30 seconds, the metrics every 10.
 ARCHIVE_INTERVAL = "30 seconds"
 METRICS_INTERVAL = "10 seconds"
 # How long each running query is waited for before the next one is looked at.
 POLL_SECONDS = 0.5
-# Micro-batches whose progress is kept for the progress tables: at one batch
-# every ten seconds, more than a week.
-KEPT_BATCHES = 100_000
+# Progress updates held on the driver before they are written to the progress table, and the
+# longest wait in seconds for the last ones of queries that have ended.
+HELD_UPDATES, LAST_UPDATE_SECONDS = 1000, 60
 
 
 def trigger_kwargs(interval: str | None) -> dict:
@@ -31,11 +33,6 @@ def trigger_kwargs(interval: str | None) -> dict:
     return {"processingTime": interval}
 
 
-def keep_progress(spark: SparkSession, batches: int = KEPT_BATCHES) -> None:
-    """Let Spark keep the progress of this many micro-batches per query, not only the last 100."""
-    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", str(batches))
-
-
 def stop_queries(queries: Iterable[StreamingQuery | None]) -> None:
     """Stop every query, even when stopping one of them fails; then report the failures."""
     failures = []
@@ -67,47 +64,82 @@ def await_queries(queries: Iterable[StreamingQuery], timeout: float | None = Non
         raise
 
 
-# One row per micro-batch of a query: its label, the trigger it ran on, the
-# batch id, input rows, state rows changed (NULL for a stateless query) and
-# the event-time watermark in force (NULL without one).
 PROGRESS_SCHEMA = (
-    "query string, trigger string, batch_id long, input_rows long, changed_rows long, watermark timestamp"
+    "query_id string, batch_id long, input_rows long, changed_rows long, watermark string, number long"
 )
 
 
-def progress_rows(label: str, trigger: str, query: StreamingQuery) -> list[tuple]:
-    """The retained micro-batch progress of ``query`` as PROGRESS_SCHEMA tuples.
+class ProgressLog(StreamingQueryListener):
+    """The progress of all micro-batches of a session's streams, kept in a table however long they run.
 
-    Spark keeps the most recent progress updates of each query
-    (``keep_progress`` sets how many), so this is small metadata whatever the
-    data size.
+    Spark itself keeps only the last updates of each query. Use it as a context around the streams::
+
+        with ProgressLog(spark, folder) as log:
+            ...
+            table = log.table([("metrics", "10 seconds", query)])
     """
-    rows = {}
-    for progress in batch_progress(query):
-        operators = progress.get("stateOperators") or []
-        changed = sum(op.get("numRowsUpdated", 0) for op in operators) if operators else None
-        watermark = (progress.get("eventTime") or {}).get("watermark")
-        rows[progress["batchId"]] = (
-            label, trigger, progress["batchId"], progress.get("numInputRows", 0), changed, watermark
-        )
-    return list(rows.values())
 
+    def __init__(self, spark: SparkSession, folder: str, held: int = HELD_UPDATES):
+        self.spark, self.folder, self.held = spark, folder, held
+        self.rows: list[tuple] = []
+        self.number = 0
+        self.running: set[str] = set()
+        self.lock = threading.RLock()
 
-def batch_progress(query: StreamingQuery) -> list:
-    """The retained progress updates of ``query``, one per micro-batch.
+    def __enter__(self) -> ProgressLog:
+        self.spark.streams.addListener(self)
+        return self
 
-    While a query waits for data, Spark also reports idle progress updates
-    that repeat the last batch id; the last update of each batch id is kept.
-    """
-    latest = {}
-    for progress in query.recentProgress:
-        latest[progress["batchId"]] = progress
-    return [latest[batch] for batch in sorted(latest)]
-
-
-def progress_table(spark: SparkSession, queries: Iterable[tuple[str, str, StreamingQuery]]) -> DataFrame:
-    """Micro-batch progress of several (label, trigger, query) triples, in one small frame."""
-    rows = [row for label, trigger, query in queries for row in progress_rows(label, trigger, query)]
-    text_schema = PROGRESS_SCHEMA.replace("watermark timestamp", "watermark string")
-    frame = spark.createDataFrame(rows, text_schema)
-    return frame.withColumn("watermark", F.col("watermark").try_cast("timestamp"))
+    def __exit__(self, *error) -> None:
+        self.spark.streams.removeListener(self)
+
+    def onQueryStarted(self, event) -> None:
+        self.running.add(str(event.id))
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self.running.discard(str(event.id))
+
+    def onQueryProgress(self, event) -> None:
+        self.add(json.loads(event.progress.json))
+
+    def add(self, progress: dict) -> None:
+        """Note one progress update; full notes are written to the table."""
+        operators = progress.get("stateOperators") or []
+        changed = sum(op.get("numRowsUpdated", 0) for op in operators) if operators else None
+        watermark = (progress.get("eventTime") or {}).get("watermark")
+        batch, rows = progress["batchId"], progress.get("numInputRows", 0)
+        with self.lock:
+            self.number += 1
+            self.rows.append((progress["id"], batch, rows, changed, watermark, self.number))
+            if len(self.rows) >= self.held:
+                self.write()
+
+    def write(self) -> None:
+        """Write the updates that are still held."""
+        with self.lock:
+            frame = self.spark.createDataFrame(self.rows, PROGRESS_SCHEMA)
+            frame.coalesce(1).write.mode("append").parquet(self.folder)
+            self.rows = []
+
+    def table(self, queries: Iterable[tuple[str, str, StreamingQuery]]) -> DataFrame:
+        """One row per micro-batch of (label, trigger, query) triples; the queries have ended.
+
+        Columns: the label, the trigger it ran on, the batch id, input rows, state rows changed (NULL for a
+        stateless query) and the event-time watermark in force (NULL without one). If Spark reports a batch
+        again, its last update counts.
+        """
+        queries, deadline = list(queries), time.monotonic() + LAST_UPDATE_SECONDS
+        while self.running & {str(query.id) for _, _, query in queries} and time.monotonic() < deadline:
+            time.sleep(0.1)  # the last updates arrive a moment after the query's end
+        self.write()
+        names = [(str(query.id), label, trigger) for label, trigger, query in queries]
+        named = self.spark.createDataFrame(names, "query_id string, query string, trigger string")
+        values = F.struct("input_rows", "changed_rows", "watermark")
+        latest = self.spark.read.parquet(self.folder).groupBy("query_id", "batch_id").agg(F.max_by(values, "number").alias("last"))
+        return latest.join(F.broadcast(named), "query_id").select(
+            "query", "trigger", "batch_id", "last.input_rows", "last.changed_rows",
+            F.col("last.watermark").try_cast("timestamp").alias("watermark"),
+        )

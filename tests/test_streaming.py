@@ -322,26 +322,74 @@ def test_dashboard_archive_can_drop_retries_while_metrics_keep_them(spark, scrat
     assert [r.order_count for r in window.collect()] == [3]
 
 
-def test_progress_table_keeps_one_row_per_batch(spark):
-    from shopstream.streaming.control import progress_table
-
-    class Finished:
-        """Stands in for a stopped query: its progress updates, including an idle repeat."""
-
-        recentProgress = [
-            {"batchId": 0, "numInputRows": 5, "stateOperators": [{"numRowsUpdated": 3}], "eventTime": {}},
-            {"batchId": 1, "numInputRows": 0, "stateOperators": [{"numRowsUpdated": 0}],
-             "eventTime": {"watermark": "2024-01-15T10:00:00.000Z"}},
-            {"batchId": 1, "numInputRows": 0, "stateOperators": [{"numRowsUpdated": 0}],
-             "eventTime": {"watermark": "2024-01-15T10:00:00.000Z"}},
-        ]
-
-    class Stateless:
-        recentProgress = [{"batchId": 0, "numInputRows": 7}]
-
-    rows = [tuple(r) for r in progress_table(spark, [("metrics", "10 seconds", Finished()), ("archive", "30 seconds", Stateless())]).collect()]
-    assert rows == [
-        ("metrics", "10 seconds", 0, 5, 3, None),
-        ("metrics", "10 seconds", 1, 0, 0, dt.datetime(2024, 1, 15, 10, 0)),
-        ("archive", "30 seconds", 0, 7, None, None),
-    ]
+def test_progress_log_keeps_every_batch(spark, scratch):
+    """More batches than are held at once; the last update of a batch counts."""
+    from types import SimpleNamespace
+
+    from shopstream.streaming.control import ProgressLog
+
+    log = ProgressLog(spark, f"{scratch}/progress", held=7)
+    for batch in range(25):
+        state = {"stateOperators": [{"numRowsUpdated": batch}], "eventTime": {"watermark": "2024-03-31T06:00:00.000Z"}}
+        log.add({"id": "m", "batchId": batch, "numInputRows": 10 * batch, **state})
+        log.add({"id": "m", "batchId": batch, "numInputRows": 10 * batch + 1, **state})
+        log.add({"id": "other", "batchId": batch})
+    log.add({"id": "a", "batchId": 0, "numInputRows": 3, "stateOperators": []})
+    queries = [("metrics", "10 seconds", SimpleNamespace(id="m")),
+               ("archive", "30 seconds", SimpleNamespace(id="a"))]
+    rows = {(r.query, r.batch_id): r for r in log.table(queries).collect()}
+    assert set(rows) == {("metrics", k) for k in range(25)} | {("archive", 0)}
+    assert all(rows["metrics", k][3:5] == (10 * k + 1, k) for k in range(25))
+    assert rows["archive", 0][3:] == (3, None, None) and rows["metrics", 3].watermark is not None
+
+
+def test_unreadable_messages(spark):
+    from shopstream.operators.messages import unreadable_messages
+
+    # made-up payloads, most of them deliberately broken
+    payloads = {
+        b'{"quantity": "2", "status": "completed", "is_flash_sale": "true"}': ["quantity", "is_flash_sale"],
+        b'{"quantity": 3000000000, "total_amount": -1, "note": []}': ["quantity"],
+        b'{"unit_price": "x", "total_amount": null, "customer_id": ""}': ["unit_price"],
+        b"{}": None,
+        b'{"status": "failed", "transaction_date": "not-a-date"}': None,
+        b'{"status": "failed': ["value"],
+        b"[1]": ["value"],
+        b"": ["value"],
+        b'{"status": "\xff"}': ["value"],
+        None: ["value"],
+    }
+    rows = [(0, k, None, value) for k, value in enumerate(payloads)]
+    frame = spark.createDataFrame(rows, "partition int, offset long, timestamp timestamp, value binary")
+    got = {r.offset: (r.value and bytes(r.value), r.bad_fields) for r in unreadable_messages(frame).collect()}
+    assert got == {k: (v, bad) for k, (v, bad) in enumerate(payloads.items()) if bad}
+
+
+def test_compacted_archive_has_fewer_files_and_the_same_rows(spark, small_dir, scratch):
+    from shopstream.plans import insight, live
+    from shopstream.sources.archive import read_archive
+    from shopstream.sources.topic import read_topic_files
+    from shopstream.streaming.archive import start_archive
+    from shopstream.streaming.live import parse_stream
+
+    live_records = spark.read.parquet(f"{small_dir}/{live.TOPIC_TABLE}.parquet")
+    live_records.repartition(6).write.parquet(f"{scratch}/topic")
+
+    def archive():
+        stream = parse_stream(read_topic_files(spark, f"{scratch}/topic", max_files_per_trigger=1))
+        start_archive(stream, f"{scratch}/archive", f"{scratch}/checkpoint", interval=None).awaitTermination()
+        return read_archive(spark, f"{scratch}/archive")
+
+    rows = archive()
+    copy = insight.compact_archive(spark, small_dir, f"{scratch}/archive")
+    assert len(copy.inputFiles()) < len(rows.inputFiles()) >= 6
+    assert sorted(map(str, copy.drop("processing_date").collect())) == sorted(map(str, rows.collect()))
+    live_records.limit(5).write.mode("append").parquet(f"{scratch}/topic")
+    assert archive().count() > copy.count()
+
+
+def test_current_transactions_replace_the_table(spark, small_dir, scratch):
+    from shopstream.plans import insight
+
+    first = insight.current_transactions(spark, small_dir, f"{scratch}/current").count()
+    assert insight.current_transactions(spark, small_dir, f"{scratch}/current").count() == first > 0
