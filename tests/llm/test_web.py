@@ -48,6 +48,25 @@ def test_hosts_without_labels_share_those_of_similar_branches(spark):
     assert [got[i] for i in range(5)] == ["block", "allow", "allow", "allow", "allow"]
 
 
+def test_one_site_does_not_judge_others(spark):
+    """A rule for one domain labels many of its hosts, but says nothing about other domains."""
+    rows = [(k, f"http://h{k % 9}.example.com/en/{k}") for k in range(200)] + [(999, "http://a.org/en/5")]
+    got = {r.page_id: r.verdict for r in urls.judge(spark.createDataFrame(rows, "page_id long, url string")).collect()}
+    assert got[5] == "block" and got[999] == "allow"
+
+
+def test_deep_segments_are_told_apart(spark):
+    rows = [(k, f"http://a.org/x/y/z/w/{'ads' if k % 2 else 'news'}/{k}", "block" if k % 2 else "allow") for k in range(400)]
+    rows += [(500, "http://a.org/x/y/z/w/ads/7", None), (501, "http://a.org/x/y/z/w/news/7", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, label string")
+    got = {r.page_id: r.verdict for r in urls.judge(pages, label="label").collect()}
+    assert (got[500], got[501]) == ("block", "allow")
+
+
+def test_no_pages(spark):
+    assert urls.judge(spark.createDataFrame([], "page_id long, url string")).count() == 0
+
+
 def test_nearest_vectors(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "CELL_ROWS", 200)  # several cells
     rng = np.random.RandomState(3)
