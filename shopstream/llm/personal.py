@@ -250,6 +250,11 @@ class Model:
         return chosen
 
 
+def drawn(text: Column, share: float) -> Column:
+    """Whether a text is in a sample of about this share of all texts, by its hash in the full range."""
+    return F.xxhash64(text, F.lit(1)).cast("double") / 2.0**64 + 0.5 < share
+
+
 def train(docs: DataFrame, text: str = "text", sample: int = SAMPLE_DOCUMENTS) -> Model:
     """A model from about ``sample`` documents, chosen by a hash of their text.
 
@@ -264,8 +269,7 @@ def train(docs: DataFrame, text: str = "text", sample: int = SAMPLE_DOCUMENTS) -
 
     body = F.col(f"`{text}`")
     share = min(1.0, sample / max(docs.count(), 1))
-    drawn = F.pmod(F.xxhash64(body, F.lit(1)), F.lit(1_000_000)) < int(share * 1_000_000)
-    rows = docs.where(drawn & body.rlike("[0-9@]")).select(F.explode(found(body)).alias("e"))
+    rows = docs.where(drawn(body, share) & body.rlike("[0-9@]")).select(F.explode(found(body)).alias("e"))
     rows = rows.select("e.*").orderBy(F.xxhash64("x", "y")).limit(FINDS).collect()
     if not rows:
         return Model([], dict.fromkeys(KINDS, np.inf))
