@@ -9,13 +9,17 @@ from .storage import stored
 
 
 def _stars(edges: DataFrame) -> DataFrame:
-    """Hang each node's neighbours on its least one: first the greater neighbours, then the rest."""
+    """Hang each node's neighbours on its least one: first the greater neighbours, then the rest.
+
+    The least neighbours are written before they are joined, so Spark can split the rows of a node with
+    very many neighbours.
+    """
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+    least = stored(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")))
     large = (
         both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     ).distinct()
-    down = large.groupBy("a").agg(F.min("b").alias("least"))
+    down = stored(large.groupBy("a").agg(F.min("b").alias("least")))
     small = large.join(down, "a")
     moved = small.where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return moved.unionByName(down.select("a", F.col("least").alias("b"))).distinct()

@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .storage import stored
+from .storage import stored, unused
 
 #: Line feeds before a line that is not blank.
 _NEXT_LINE = r"\n(?=[\x20\t\x0B-\r]*+[^\x20\t-\r])"
@@ -92,14 +92,15 @@ def drop_repeated_chunks(docs: DataFrame, text: str = "text", doc_id: str = "doc
         .groupBy("_id", "_text")
         .agg(F.array_sort(F.array_distinct(both)).alias("_gone"))
     )
+    of_id, of_text, gone = unused(kept, "_id", "_text", "_gone")
     joined = kept.join(
-        flags,
-        F.col(f"`{doc_id}`").eqNullSafe(F.col("_id")) & (F.xxhash64(body) == F.col("_text")),
+        flags.toDF(of_id, of_text, gone),
+        F.col(f"`{doc_id}`").eqNullSafe(F.col(of_id)) & (F.xxhash64(body) == F.col(of_text)),
         "left",
     )
-    left = F.when(F.col("_gone").isNull(), body).otherwise(_without(chunks_of(body), F.col("_gone")))
+    left = F.when(F.col(gone).isNull(), body).otherwise(_without(chunks_of(body), F.col(gone)))
     names = [F.col(f"`{x}`") if x != text else left.alias(text) for x in kept.columns]
-    removed = F.coalesce(F.size("_gone"), F.lit(0)).cast("long")
+    removed = F.coalesce(F.size(gone), F.lit(0)).cast("long")
     return joined.select(*names, removed.alias("n_chunks_removed"))
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .storage import stored
+from .storage import stored, unused
 
 #: Weights of the sources in order of their names, repeating.
 WEIGHTS = (5, 2, 1)
@@ -183,12 +183,12 @@ def mix(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str
         seed: int = 0, **options) -> DataFrame:
     """The documents of the mix, each as many times as it is taken, with the columns of ``docs``."""
     plan = plan_mix(docs, text, source, doc_id, seed, **options).where("copies > 0")
-    copies = plan.groupBy("doc_id", "draw").agg(F.max("copies").alias("_copies"))
-    copies = copies.select(F.col("doc_id").alias("_id"), F.col("draw").alias("_draw"), "_copies")
+    of_id, draw, times = unused(docs, "_id", "_draw", "_copies")
+    copies = plan.groupBy("doc_id", "draw").agg(F.max("copies")).toDF(of_id, draw, times)
     ids, texts = F.col(f"`{doc_id}`"), F.col(f"`{text}`")
     names = [F.col(f"`{x}`") for x in docs.columns]
     return (
-        docs.join(copies, ids.eqNullSafe(F.col("_id")) & (_draw(ids, texts, seed) == F.col("_draw")))
-        .select(*names, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+        docs.join(copies, ids.eqNullSafe(F.col(of_id)) & (_draw(ids, texts, seed) == F.col(draw)))
+        .select(*names, F.explode(F.sequence(F.lit(1), F.col(times))).alias(times))
         .select(*names)
     )

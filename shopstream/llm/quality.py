@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .storage import unused
 from .words import Texts, runs_of, texts_of
 
 #: Measurements of the ledger, all BIGINT.
@@ -136,9 +137,10 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     failures = F.lit(0).cast("long")
     for bit, failed in enumerate(rules().values()):
         failures = failures.bitwiseOR(F.when(failed, F.lit(1 << bit)).otherwise(0).cast("long"))
+    (found,) = unused(kept, "found")
     return (
-        kept.select(*(F.col(f"`{x}`") for x in names), measured(F.col(f"`{text}`")).alias("_found"))
-        .select(*(F.col(f"`{x}`") for x in names), "_found.*")
+        kept.select(*(F.col(f"`{x}`") for x in names), measured(F.col(f"`{text}`")).alias(found))
+        .select(*(F.col(f"`{x}`") for x in names), f"{found}.*")
         .withColumn("failures", failures)
     )
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
-from .storage import stored
+from .storage import stored, unused
 from .words import mix, runs_of, texts_of
 
 #: Defaults of near-duplicate removal: words in a shingle, and least similarity in hundredths.
@@ -282,6 +282,7 @@ def drop_near_duplicates(
     Rows without an id all stay. Of rows that share an id, one stays.
     """
     groups = duplicate_groups(docs, text, doc_id, size, share)
-    first = groups.where(F.col(doc_id) == F.col("component_id")).select(F.col(doc_id).alias("_first"))
-    kept = docs.join(first.distinct(), F.col(f"`{doc_id}`") == F.col("_first")).drop("_first")
+    (first,) = unused(docs, "_first")
+    firsts = groups.where(F.col(doc_id) == F.col("component_id")).select(F.col(doc_id).alias(first)).distinct()
+    kept = docs.join(firsts, F.col(f"`{doc_id}`") == F.col(first)).drop(first)
     return kept.dropDuplicates([doc_id]).unionByName(docs.where(F.col(f"`{doc_id}`").isNull()))

@@ -8,6 +8,16 @@ import uuid
 from pyspark.sql import DataFrame
 
 
+def unused(frame: DataFrame, *names: str) -> list[str]:
+    """The names, each with underscores in front until no column of the frame has it."""
+    taken, found = {x.lower() for x in frame.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name = f"_{name}"
+        found.append(name)
+    return found
+
+
 def stored(frame: DataFrame) -> DataFrame:
     """The frame, computed once and written as Parquet under the folder in ``spark.checkpoint.dir``.
 
