@@ -28,8 +28,7 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """The documents without blocks of lines that earlier ones hold; those with no text left go."""
     cut = lines.drop_repeated_chunks(docs)
     some = (F.col("n_chunks_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")
-    kept = cut.where(some).drop("n_chunks_removed")
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.where(some).drop("n_chunks_removed").withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
