@@ -2,12 +2,13 @@
 
 Every source gets a target number of words. A source whose target is a multiple of its size first
 gives that many whole copies of all its documents. The rest of its target is a fraction of the
-source, and is drawn as a sample of fixed size, here in words: documents are ranked by random odds
-divided by inclusion odds, and are taken in this order up to the size. A few more documents, those
-that come nearest to the words still missing, close the gap.
+source, and is drawn as a sample of fixed size, here in words. Longer documents have better odds of
+inclusion, since they are the ones with long contexts. Documents are ranked by random odds divided by
+inclusion odds, and are taken in this order up to the size. A few more documents, those that come
+nearest to the words still missing, close the gap.
 
-The order is never sorted as a whole. Words are summed in slices of the ranking, and only the slice
-in which a source's sample ends is ordered by row.
+The order is never sorted as a whole. Words are summed in slices of the ranking, then in slices of the
+slice in which a source's sample ends, and only the last of these is ordered by row.
 """
 
 from __future__ import annotations
@@ -21,8 +22,10 @@ from .storage import stored, unused
 WEIGHTS = (5, 2, 1)
 #: A source's words are repeated this often at most.
 MOST_COPIES = 3
-#: Slices of the ranking that are summed before rows are ordered.
-SLICES = 4096
+#: A document's inclusion probability grows with this power of its length; 0 gives equal odds.
+LENGTH_POWER = 0.5
+#: Bits of the slice numbers: 4096 slices of the ranking, each with 4096 slices of its own.
+SLICE_BITS = 12
 #: Up to so many sources, their shares are sent to all tasks; beyond, Spark joins by shuffling.
 SMALL_SOURCES = 100_000
 
@@ -65,9 +68,32 @@ def source_targets(
     return capped.select("source", "source_size", target.alias("target"))
 
 
-def _odds_rank(draw: Column, inclusion: Column) -> Column:
-    """Random odds divided by inclusion odds; small values come first."""
-    return F.try_divide(draw * (1 - inclusion), (1 - draw) * inclusion)
+def _preference(size: Column, length_power: float) -> Column:
+    """How much likelier than a text of one word a text is drawn; equal for lengths of as many bits."""
+    return F.pow(F.lit(2.0), (F.length(F.bin(size)) - 1) * F.lit(length_power))
+
+
+def inclusion_levels(lengths: DataFrame, shares: DataFrame) -> DataFrame:
+    """(source, level): a document is drawn with probability level * preference, but at most 1.
+
+    ``lengths`` holds (source, preference, words), and ``shares`` the words to draw, ``rest``, per source.
+    With these levels, the expected words of each source's sample are its ``rest``.
+    """
+    wanted = shares.select(F.col("source").alias("_source"), "rest")
+    rows = lengths.join(wanted, F.col("source").eqNullSafe(F.col("_source")))
+    downward = Window.partitionBy("source").orderBy(F.desc("preference"))
+    weighted = F.col("preference") * F.col("words")
+    longer = F.coalesce(F.sum("words").over(downward.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    others = F.sum(weighted).over(downward.rowsBetween(0, Window.unboundedFollowing))
+    # if all longer documents are certain, the level of the others; the highest such level holds for all
+    level = F.try_divide(F.col("rest") - longer, others)
+    return rows.select("source", level.alias("level")).groupBy("source").agg(F.max("level").alias("level"))
+
+
+def _place(draw: Column, inclusion: Column) -> Column:
+    """Random odds divided by inclusion odds, as a number from 0 to 1; small values come first."""
+    drawn, left_out = draw * (1 - inclusion), (1 - draw) * inclusion
+    return F.try_divide(drawn, drawn + left_out)
 
 
 def _draw(doc_id: Column, text: Column, seed: int) -> Column:
@@ -84,6 +110,7 @@ def plan_mix(
     seed: int = 0,
     weights: tuple[int, ...] = WEIGHTS,
     most_copies: int = MOST_COPIES,
+    length_power: float = LENGTH_POWER,
 ) -> DataFrame:
     """One row per document: (doc_id, source, draw, size, source_size, target, copies).
 
@@ -100,13 +127,14 @@ def plan_mix(
             n_words(F.col(f"`{text}`")).alias("size"),
         )
     )
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
+    preference = _preference(F.col("size"), length_power)
+    lengths = stored(rows.groupBy("source", preference.alias("preference")).agg(F.sum("size").alias("words")))
+    sizes = lengths.groupBy("source").agg(F.sum("words").alias("source_size"))
     ratio = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     whole = F.floor(ratio)
     shares = stored(
         source_targets(sizes, weights, most_copies)
         .withColumn("whole", whole)
-        .withColumn("inclusion", ratio - whole)
         .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
     )
     few = shares.count() <= SMALL_SOURCES
@@ -117,42 +145,54 @@ def plan_mix(
             F.broadcast(right) if few else right, left["source"].eqNullSafe(F.col("_source")), "left"
         ).drop("_source")
 
-    # inclusion odds are equal within a source, so its slices follow the ranking
-    rank = _odds_rank(F.col("draw"), F.col("inclusion"))
-    ranked = with_source(rows, shares).withColumn("rank", rank)
-    in_slice = F.floor(F.col("draw") * SLICES)
-    slices = with_source(
-        rows.groupBy("source", in_slice.alias("slice")).agg(F.sum("size").alias("words")), shares
+    levels = stored(with_source(shares, inclusion_levels(lengths, shares)))
+    inclusion = F.when(F.col("rest") > 0, F.least(F.lit(1.0), F.col("level") * preference))
+    place = _place(F.col("draw"), F.col("inclusion"))
+    certain = F.col("inclusion") >= 1
+    fine = F.when(certain, -1).otherwise(F.floor(place * 2 ** (2 * SLICE_BITS)))
+    ranked = (
+        with_source(rows, levels)
+        .withColumn("inclusion", F.coalesce(inclusion, F.lit(0.0)))
+        .withColumn("place", place)
+        .withColumn("fine", fine)
     )
-    upto = F.sum("words").over(Window.partitionBy("source").orderBy("slice"))
-    last = (
-        slices.withColumn("upto", upto)
-        .where(F.col("upto") > F.col("rest"))
-        .groupBy("source")
-        .agg(F.min("slice").alias("last"), F.min(F.col("upto")).alias("_upto"),
-             F.min_by(F.col("upto") - F.col("words"), "slice").alias("before"))
-        .drop("_upto")
-    )
-    within = with_source(ranked, last).where(F.floor(F.col("draw") * SLICES) == F.col("last"))
-    taken = F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("rank"))
+
+    def last_slice(among: DataFrame, slice: Column, before: Column) -> DataFrame:
+        """(source, last, before): the slice in which the sample ends, and the words taken before it."""
+        words = among.groupBy("source", slice.alias("slice")).agg(
+            F.sum("size").alias("words"), F.first("rest").alias("rest"), F.first(before).alias("start")
+        )
+        upto = F.col("start") + F.sum("words").over(Window.partitionBy("source").orderBy("slice"))
+        ends = words.withColumn("upto", upto).where(F.col("upto") > F.col("rest") + 0.001)
+        first = F.min(F.struct("slice", (F.col("upto") - F.col("words")).alias("before"))).alias("first")
+        return stored(ends.groupBy("source").agg(first).select("source", "first.slice", "first.before")).toDF(
+            "source", "last", "before"
+        )
+
+    drawn = ranked.where(F.col("inclusion") > 0)
+    coarse = F.shiftright("fine", SLICE_BITS)
+    ends = last_slice(drawn, coarse, F.lit(0))
+    ends = last_slice(with_source(drawn, ends).where(coarse == F.col("last")), F.col("fine"), F.col("before"))
+    within = with_source(drawn, ends).where(F.col("fine") == F.col("last"))
+    taken = F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("place"))
     ends = (
         within.withColumn("taken", taken)
         .groupBy("source")
         .agg(
-            F.max(F.when(F.col("taken") <= F.col("rest"), F.struct("rank", "taken"))).alias("end"),
+            F.max(F.when(F.col("taken") <= F.col("rest"), F.struct("place", "taken"))).alias("end"),
             F.first("last").alias("last"),
             F.first("before").alias("before"),
         )
         .select(
             "source",
             "last",
-            F.col("end.rank").alias("end_rank"),
+            F.col("end.place").alias("end_place"),
             F.coalesce("end.taken", "before").alias("words"),
         )
     )
-    first_slices = F.floor(F.col("draw") * SLICES) < F.col("last")
-    sampled = (F.col("inclusion") > 0) & F.coalesce(
-        first_slices | (F.col("rank") <= F.col("end_rank")), F.col("last").isNull(), F.lit(False)
+    in_last = (F.col("fine") == F.col("last")) & (F.col("place") <= F.col("end_place"))
+    sampled = (F.col("inclusion") > 0) & (
+        F.col("last").isNull() | (F.col("fine") < F.col("last")) | F.coalesce(in_last, F.lit(False))
     )
     marked = with_source(ranked, ends).select(
         *rows.columns, "source_size", "target", "whole", "inclusion",

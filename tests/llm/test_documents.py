@@ -178,6 +178,28 @@ def test_mix_comes_near_its_targets(spark):
     assert mixing.mix(docs).count() == sum(r.copies for r in plan)
 
 
+def test_longer_documents_have_better_odds(spark):
+    rng = random.Random(11)  # made-up texts of 1 to 400 words, a third of them in one source
+    sizes = [rng.choice((1, 3, 20, 90, 400)) for _ in range(6000)]
+    rows = [(k, "ab"[k % 3 == 0], " ".join(["w"] * n)) for k, n in enumerate(sizes)]
+    plan = mixing.plan_mix(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    for source in "ab":
+        own = [r for r in plan if r.source == source]
+        whole = int(own[0].target // own[0].source_size)
+        rest = own[0].target - whole * own[0].source_size
+        assert {r.copies for r in own} <= {whole, whole + 1}
+        assert abs(sum(r.copies * r.size for r in own) - own[0].target) <= own[0].target / 1000
+        low, high = 0.0, 1.0  # the level at which the expected words are the rest of the target
+        for _ in range(60):
+            level = (low + high) / 2
+            odds = {n: min(1.0, level * 2 ** ((n.bit_length() - 1) / 2)) for n in set(sizes)}
+            low, high = (level, high) if sum(odds[r.size] * r.size for r in own) < rest else (low, level)
+        for n, chance in odds.items():
+            drawn = [r.copies - whole for r in own if r.size == n]
+            assert abs(sum(drawn) / len(drawn) - chance) < 0.1
+        assert odds[1] < odds[90]
+
+
 def test_targets_stop_at_the_copies_allowed(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 1000)], "source string, source_size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
