@@ -7,6 +7,10 @@ orders the leaves within a cell. A query verifies whole leaves in the order of t
 distance. A squared projected distance, divided by the true one, has a chi-square distribution.
 The search stops when a vector nearer than the last one found would have shown up by now with a
 stated probability. It starts in the query's own cell and goes on only to cells that pass the test.
+
+The upper part of the tree grows in steps. The first is fitted on a sample of all vectors, and cells that
+are still too large are fitted again, each on a sample of its own. Queries walk down the same steps and
+leave out whole branches, so no list of all cells is ever held in one place.
 """
 
 from __future__ import annotations
@@ -25,9 +29,15 @@ from .storage import stored
 PROJECTED = 8
 #: Standard normal quantile of the probability with which each true neighbour is found (0.98).
 CONFIDENCE = 2.054
-#: Vectors of a cell and of a leaf, queries that are searched in a cell at once, and vectors at most
-#: that the upper part of the tree is fitted on.
+#: Vectors of a cell and of a leaf, queries that are searched in a cell at once, and vectors (about) that
+#: one step of the upper tree is fitted on.
 CELL_ROWS, LEAF_ROWS, QUERY_ROWS, SAMPLE_ROWS = 8192, 128, 4096, 20_000
+#: Halvings that one step of the upper tree makes at most, and steps at most: 2**50 cells.
+HALVINGS, STEPS = 10, 5
+#: Vectors that go down one step of the tree in a task at once.
+DEALT_ROWS = 50_000
+#: A cell is named by its path: one digit, from 1, for each step. This is how many bits a digit has.
+_DIGIT = 11
 
 _TINY = 1e-9
 
@@ -73,7 +83,10 @@ class Cells:
             own = rows.pop(k)
             if len(own):
                 dimensions[k] = np.argmax(np.ptp(own, axis=0))
-                cuts[k] = np.median(own[:, dimensions[k]])
+                along = own[:, dimensions[k]]
+                cuts[k] = np.median(along)
+                if cuts[k] == along.max():  # ties above the median; half-way, they leave the rest
+                    cuts[k] = along.min() / 2 + along.max() / 2
             right = own[:, dimensions[k]] > cuts[k]
             rows[2 * k + 1], rows[2 * k + 2] = own[~right], own[right]
         return cls(dimensions, cuts)
@@ -162,18 +175,90 @@ def _top(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
 
 
+def _side_by_side(shared: DataFrame, crowd: DataFrame, key: str, most: int):
+    """Both frames by cell. Large crowds are dealt out by their key, to copies of what they share."""
+    parts = crowd.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / most).cast("int").alias("parts"))
+    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    copies = shared.join(parts, "cell").withColumn("part", every).drop("parts")
+    own = F.pmod(F.xxhash64(key), F.col("parts")).cast("int")
+    dealt = crowd.join(parts, "cell").withColumn("part", own).drop("parts")
+    return copies.groupBy("cell", "part").cogroup(dealt.groupBy("cell", "part"))
+
+
 def _search(index: DataFrame, visits: DataFrame, search) -> DataFrame:
-    """Neighbours from the cells that the queries visit; crowds of queries are dealt out."""
-    crowds = visits.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / QUERY_ROWS).alias("parts"))
-    parts = F.explode(F.sequence(F.lit(0), F.col("parts").cast("int") - 1))
-    vectors = index.join(crowds, "cell").select("cell", "vec_id", "x", "p", parts.alias("part"))
-    part = F.pmod(F.xxhash64("query_id"), F.col("parts")).cast("int")
-    queries = visits.join(crowds, "cell").withColumn("part", part).drop("parts")
-    return (
-        vectors.groupBy("cell", "part")
-        .cogroup(queries.groupBy("cell", "part"))
-        .applyInArrow(search, "query_id long, vec_id long, score double")
+    """Neighbours from the cells that the queries visit."""
+    vectors = index.select("cell", "vec_id", "x", "p")
+    met = _side_by_side(vectors, visits, "query_id", QUERY_ROWS)
+    return met.applyInArrow(search, "query_id long, vec_id long, score double")
+
+
+def _fit_below(sample: pa.Table) -> pa.Table:
+    """The next step of the tree below one cell."""
+    tree = Cells.fit(_matrix(sample.column("p")), sample.column("depth")[0].as_py())
+    columns = {"cell": sample.column("cell").to_pylist()[:1], "dimensions": [tree.dimensions], "cuts": [tree.cuts]}
+    return pa.table(columns)
+
+
+def _step_down(tree: pa.Table, rows: pa.Table) -> pa.Table:
+    """Rows of one cell, under the names of the cells below it."""
+    cells = Cells(*(tree.column(x).combine_chunks().flatten().to_numpy() for x in ("dimensions", "cuts")))
+    names = (rows.column("cell").to_numpy() << _DIGIT) + cells(_matrix(rows.column("p"))) + 1
+    rows = rows.drop_columns(["part"])
+    return rows.set_column(rows.schema.get_field_index("cell"), "cell", pa.array(names))
+
+
+def _split_large_cells(index: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Vectors and queries in cells of bounded size, and how many steps the tree has."""
+    for steps in range(1, STEPS):
+        depth = F.least(F.ceil(F.log2(F.col("n") / CELL_ROWS)), F.lit(HALVINGS)).cast("int").alias("depth")
+        sizes = index.groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
+        large = stored(sizes.where(F.col("n") > 2 * CELL_ROWS).select("cell", "n", depth))
+        if large.isEmpty():
+            return index, queries, steps
+        drawn = F.pmod(F.xxhash64("vec_id", F.lit(steps)), F.col("n")) < SAMPLE_ROWS
+        sample = index.join(large, "cell").where(drawn).select("cell", "depth", "p")
+        trees = stored(
+            sample.groupBy("cell").applyInArrow(_fit_below, "cell long, dimensions array<long>, cuts array<double>")
+        )
+
+        def lower(rows: DataFrame, key: str, trees: DataFrame = trees) -> DataFrame:
+            names = trees.select("cell")
+            met = _side_by_side(trees, rows.join(names, "cell", "left_semi"), key, DEALT_ROWS)
+            moved = met.applyInArrow(_step_down, f"cell long, {key} long, x array<double>, p array<double>")
+            return stored(moved.unionByName(rows.join(names, "cell", "left_anti")))
+
+        index, queries = lower(index, "vec_id"), lower(queries, "query_id")
+    return index, queries, STEPS
+
+
+def _corners(source: str, high: int) -> Column:
+    """Box around points, or around boxes: least values, then greatest, which start at position ``high``."""
+    least = [F.min(F.get(source, F.lit(j))) for j in range(PROJECTED)]
+    return F.array(*least, *(F.max(F.get(source, F.lit(high + j))) for j in range(PROJECTED))).alias("box")
+
+
+def _branches(index: DataFrame, steps: int) -> DataFrame:
+    """(node, box, inner) for every cell and every branch that was split into cells."""
+    cells = index.groupBy("cell").agg(_corners("p", 0))
+    above = F.posexplode(F.array(*(F.shiftright("cell", _DIGIT * k) for k in range(steps))))
+    nodes = cells.select("box", above.alias("up", "node")).where("node > 0")
+    return nodes.groupBy("node").agg(_corners("box", PROJECTED), (F.max("up") > 0).alias("inner"))
+
+
+def _walk_down(visits: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Visits of branches, replaced by those of the nodes below that pass the test."""
+    below = nodes.select(
+        F.shiftright("node", _DIGIT).alias("cell"), "node", "box", F.col("inner").alias("inner_below")
     )
+    distance = F.lit(0.0)
+    for j in range(PROJECTED):
+        value, low, high = F.get("p", F.lit(j)), F.get("box", F.lit(j)), F.get("box", F.lit(PROJECTED + j))
+        distance += F.pow(F.greatest(low - value, value - high, F.lit(0.0)), F.lit(2.0))
+    deeper = visits.where("inner").join(below, "cell").where(distance <= F.col("within"))
+    return visits.where("not inner").unionByName(
+        deeper.select("query_id", "x", "p", F.col("node").alias("cell"), "worst", "home", "within",
+                      F.col("inner_below").alias("inner"))
+    )
 
 
 def nearest(
@@ -208,7 +293,7 @@ def nearest(
 
     sample = rows.orderBy(F.xxhash64("vec_id", F.lit(seed)), "vec_id").limit(SAMPLE_ROWS)
     sample = np.array([r.x for r in sample.select("x").collect()]).reshape(-1, length)
-    depth = int(np.ceil(np.log2(max(count / CELL_ROWS, 1))))
+    depth = min(int(np.ceil(np.log2(max(count / CELL_ROWS, 1)))), HALVINGS)
     cells = Cells.fit(projected(sample, True), depth)
 
     def place(lift: bool):
@@ -219,7 +304,7 @@ def nearest(
                     flat = pa.array(points.ravel())
                     edges = pa.array(np.arange(len(batch) + 1, dtype=np.int32) * PROJECTED)
                     yield pa.RecordBatch.from_arrays(
-                        [*batch.columns, pa.ListArray.from_arrays(edges, flat), pa.array(cells(points))],
+                        [*batch.columns, pa.ListArray.from_arrays(edges, flat), pa.array(cells(points) + 1)],
                         [*batch.schema.names, "p", "cell"],
                     )
 
@@ -233,6 +318,7 @@ def nearest(
     index = stored(fewer.mapInArrow(place(True), f"vec_id long, {fields}"))
     asked = distinct.where("is_query").select(F.col("vec_id").alias("query_id"), "x")
     queries = stored(asked.mapInArrow(place(False), f"query_id long, {fields}"))
+    index, queries, steps = _split_large_cells(index, queries)
 
     ratio = stopping_ratio()
     search = _search_cell(k, reach, ratio)
@@ -240,28 +326,32 @@ def nearest(
     bounds = home.groupBy("query_id").agg(
         F.when(F.count(F.lit(1)) >= k, F.min("score")).alias("worst")
     )
-    corners = [f(F.get("p", F.lit(j))) for f in (F.min, F.max) for j in range(PROJECTED)]
-    boxes = index.groupBy("cell").agg(F.array(*corners).alias("box")).collect()
-    names = np.array([b.cell for b in boxes], np.int64)
-    low, high = np.array([b.box for b in boxes]).reshape(-1, 2, PROJECTED).transpose(1, 0, 2)
+    nodes = stored(_branches(index, steps))
+    first = nodes.where(F.col("node") < 2**_DIGIT).collect()  # 2**HALVINGS at most
+    names, inner = np.array([b.node for b in first], np.int64), np.array([b.inner for b in first], bool)
+    low, high = np.array([b.box for b in first]).reshape(-1, 2, PROJECTED).transpose(1, 0, 2)
 
     def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The further cells that may hold a nearer vector than those found."""
+        """The branches of the first step that may hold a nearer vector than those found."""
         for batch in batches:
-            x, points = _matrix(batch.column("x")), _matrix(batch.column("p"))
-            worst = batch.column("worst").to_numpy(zero_copy_only=False).astype(float)
-            far = np.where(np.isnan(worst), np.inf, (x * x).sum(axis=1) + reach - 2 * worst)
-            picked = []
-            for row, own in enumerate(batch.column("cell").to_numpy()):
-                near = _distances(points[row], low, high) <= ratio * max(far[row], _TINY)
-                picked.append(names[near & (names != own)])
-            rows = np.repeat(np.arange(len(batch)), [len(c) for c in picked])
-            more = batch.take(pa.array(rows))
-            yield more.set_column(
-                more.schema.get_field_index("cell"), "cell", pa.array(np.concatenate([names[:0], *picked]))
+            points, limits = _matrix(batch.column("p")), batch.column("within").to_numpy()
+            near = [np.flatnonzero(_distances(p, low, high) <= r) for p, r in zip(points, limits, strict=True)]
+            picked = np.concatenate([np.zeros(0, np.int64), *near])
+            more = batch.take(pa.array(np.repeat(np.arange(len(batch)), [len(x) for x in near])))
+            yield pa.RecordBatch.from_arrays(
+                [*more.columns, pa.array(names[picked]), pa.array(inner[picked])],
+                [*more.schema.names, "cell", "inner"],
             )
 
-    known = queries.join(bounds, "query_id", "left").select("query_id", "x", "p", "cell", "worst")
-    visits = stored(known.mapInArrow(others, f"query_id long, {fields}, worst double"))
+    far = ratio * F.greatest(square + reach - 2 * F.col("worst"), F.lit(_TINY))
+    limit = F.when(F.col("worst").isNull(), float("inf")).otherwise(far).alias("within")
+    known = queries.join(bounds, "query_id", "left").select(
+        "query_id", "x", "p", "worst", F.col("cell").alias("home"), limit
+    )
+    kept = "query_id long, x array<double>, p array<double>, worst double, home long, within double"
+    visits = known.mapInArrow(others, f"{kept}, cell long, inner boolean")
+    for _ in range(1, steps):
+        visits = _walk_down(stored(visits), nodes)
+    visits = stored(visits.where("cell != home").select("query_id", "x", "p", "cell", "worst"))
     found = home.unionByName(_search(index, visits, search))
     return _top(found, k).select("query_id", F.col("rank").cast("int"), "vec_id", "score")

@@ -67,8 +67,12 @@ def test_no_pages(spark):
     assert urls.judge(spark.createDataFrame([], "page_id long, url string")).count() == 0
 
 
-def test_nearest_vectors(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "CELL_ROWS", 200)  # several cells
+@pytest.mark.parametrize(("cell", "halvings", "sample", "several"), [(200, 10, 20_000, False), (50, 2, 300, True)])
+def test_nearest_vectors(spark, monkeypatch, cell, halvings, sample, several):
+    for name, value in (("CELL_ROWS", cell), ("HALVINGS", halvings), ("SAMPLE_ROWS", sample)):
+        monkeypatch.setattr(neighbours, name, value)
+    trees, branches = [], neighbours._branches
+    monkeypatch.setattr(neighbours, "_branches", lambda *tree: trees.append(tree) or branches(*tree))
     rng = np.random.RandomState(3)
     centres = rng.standard_normal((30, 16))
     vectors = centres[rng.randint(0, 30, 1500)] + 0.3 * rng.standard_normal((1500, 16))
@@ -89,6 +93,18 @@ def test_nearest_vectors(spark, monkeypatch):
         assert all(score == scores[i] for i, score in found)
         hits += len({i for i, _ in found} & set(order))
     assert hits >= 0.9 * 20 * len(got)
+    (index, steps), = trees
+    assert (steps > 2) == several
+    assert index.groupBy("cell").count().agg(F.max("count")).first()[0] <= 2 * cell
+
+
+def test_cells_split_ties():
+    points = np.array([[0.0, 1.0]] + [[2.0, 1.0]] * 5)
+    assert len(set(neighbours.Cells.fit(points, 1)(points))) == 2
+
+
+def test_nearest_vectors_of_no_rows(spark):
+    frame = spark.createDataFrame([], "vec_id long, embedding array<double>")
     assert neighbours.nearest(frame.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
