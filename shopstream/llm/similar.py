@@ -8,8 +8,10 @@ bitmaps and the size range of the sets below, and pairs of nodes are followed do
 largest possible overlap can reach the similarity. Pairs that are left are compared set by set,
 unless they are already connected.
 
-Very large groups are cut into blocks, and each pair of blocks is joined by itself, so a task holds
-a bounded number of shingles.
+In a very large group, each set is first compared with one leader, the set that it shares most bands with.
+That connects most near copies in one pass. What is connected then forms clusters. Large clusters and
+the rest are cut into blocks, and pairs of blocks are joined one by one, so a task holds a bounded number
+of shingles. Blocks of the same cluster need no join, so the work for a group of copies grows with its size.
 """
 
 from __future__ import annotations
@@ -105,9 +107,12 @@ def _signatures(size: int, rows: int):
 
 
 class _Sets:
-    """Sets of a group, numbered anew, with the components found so far."""
+    """Sets of a group, numbered anew, with the components found so far.
 
-    def __init__(self, sets: list[np.ndarray], share: int):
+    Sets of the same cluster are connected from the start; those of cluster "" are not.
+    """
+
+    def __init__(self, sets: list[np.ndarray], share: int, clusters: list[str]):
         self.share = share
         tokens, numbers = np.unique(np.concatenate(sets), return_inverse=True)
         self.sizes = np.array([len(s) for s in sets])
@@ -116,7 +121,9 @@ class _Sets:
         self.order, self.sizes = order, self.sizes[order]
         self.sets = [numbers[edges[k] : edges[k + 1]] for k in order]
         self.marks = np.zeros(len(tokens), bool)
-        self.parent = list(range(len(sets)))
+        heads: dict[str, int] = {}
+        names = (clusters[k] for k in order)
+        self.parent = [heads.setdefault(name, k) if name else k for k, name in enumerate(names)]
         self.links: list[tuple[int, int]] = []
 
     def root(self, k: int) -> int:
@@ -164,9 +171,12 @@ def _levels(sets: _Sets) -> list[tuple[np.ndarray, ...]]:
     return levels
 
 
-def similar_links(sets: list[np.ndarray], share: int) -> list[tuple[int, int]]:
-    """Pairs of similar sets that connect all that similar pairs connect; sets are not empty."""
-    group = _Sets(sets, share)
+def similar_links(sets: list[np.ndarray], share: int, clusters: list[str] | None = None) -> list[tuple[int, int]]:
+    """Pairs of similar sets that connect all that similar pairs connect; sets are not empty.
+
+    Sets that are known to be connected can be given the same cluster.
+    """
+    group = _Sets(sets, share, clusters or [""] * len(sets))
     levels = _levels(group)
     top = len(levels) - 1
     todo = [(top, np.zeros(1, np.int64), np.zeros(1, np.int64))]
@@ -200,13 +210,68 @@ def _group_links(size: int, share: int):
         table = table.combine_chunks()
         ids = table.column("_id").to_numpy()
         sets = list(shingle_sets(table.column("text"), size))
-        pairs = similar_links(sets, share)
+        pairs = similar_links(sets, share, table.column("cluster").to_pylist())
         a, b = np.array(pairs, np.int64).reshape(-1, 2).T
         return pa.table({"a": ids[a], "b": ids[b]})
 
     return links
 
 
+def _leader_links(size: int, share: int):
+    def links(leader: pa.Table, members: pa.Table) -> pa.Table:
+        """The members that are similar to their leader."""
+        found = []
+        for own in shingle_sets(leader.column("leader_text"), size):
+            for node, s in zip(members.column("a").to_pylist(), shingle_sets(members.column("text"), size), strict=True):
+                both = np.isin(s, own, assume_unique=True).sum()
+                if 100 * both >= share * (len(s) + len(own) - both):
+                    found.append(node)
+        leaders = leader.column("b").to_pylist()[:1] * len(found)
+        return pa.table({"a": pa.array(found, pa.int64()), "b": pa.array(leaders, pa.int64())})
+
+    return links
+
+
+def _near_leaders(texts: DataFrame, sized: DataFrame, meets: DataFrame, size: int, share: int) -> DataFrame:
+    """Links (a, b) between sets and their leaders; the followers of a leader are dealt out."""
+    often = meets.join(sized.select(F.col("node").alias("a"), "weight"), "a").groupBy("a", "b", "weight").count()
+    led = stored(often.groupBy("a", "weight").agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("b")))
+    parts = stored(led.groupBy("b").agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES).cast("int").alias("parts")))
+    part = F.pmod(F.xxhash64("a"), F.col("parts")).cast("int").alias("part")
+    members = led.join(parts, "b").select("a", "b", part).join(texts.withColumnRenamed("_id", "a"), "a")
+    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    own = texts.select(F.col("_id").alias("b"), F.col("text").alias("leader_text"))
+    leaders = parts.join(own, "b").select("b", "leader_text", every)
+    met = leaders.groupBy("b", "part").cogroup(members.groupBy("b", "part"))
+    return stored(met.applyInArrow(_leader_links(size, share), "a long, b long"))
+
+
+def _blocks(sized: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of large groups, once for each pair of blocks (low, high) that they are compared in."""
+    clusters = components(links).select("node", F.col("root").alias("cluster"))
+    known = stored(sized.join(clusters, "node", "left"))
+    weights = known.where("cluster is not null").groupBy("cluster").agg(F.sum("weight").alias("all"))
+    large = weights.where(F.col("all") > BLOCK_SHINGLES).select("cluster", F.col("cluster").cast("string").alias("name"))
+    known = stored(
+        known.join(large, "cluster", "left")
+        .select("node", "root", "weight", F.coalesce("name", F.lit("")).alias("cluster"))
+    )
+    blocks = F.ceil(F.sum("weight") / BLOCK_SHINGLES).cast("int")
+    counts = stored(known.groupBy("root", "cluster").agg(blocks.alias("blocks")))
+    partners = counts.select("root", F.col("cluster").alias("other"), F.col("blocks").alias("others"))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    return (
+        known.join(counts, ["root", "cluster"])
+        .join(partners, "root")
+        .where("cluster != other or cluster = ''")
+        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("others") - 1)))
+        .withColumn("one", F.concat_ws(":", "cluster", block))
+        .withColumn("two", F.concat_ws(":", "other", "with"))
+        .where("one != two or blocks = 1")
+        .select("node", "root", "cluster", F.least("one", "two").alias("low"), F.greatest("one", "two").alias("high"))
+    )
+
+
 def duplicate_groups(
     docs: DataFrame,
     text: str = "text",
@@ -231,35 +296,32 @@ def duplicate_groups(
         "class", "n_shingles", F.explode("bands").alias("band")
     )
     heads = bands.groupBy("band").agg(F.min("class").alias("head"), F.max("class").alias("last"))
-    near = components(
+    meets = (
         bands.join(stored(heads.where("head < last")), "band")
         .where("class != head")
         .select(F.col("class").alias("a"), F.col("head").alias("b"))
     )
+    near = components(meets)
     sizes = classes.groupBy(F.col("class").alias("node")).agg(F.sum("n_shingles").alias("weight"))
     sized = near.join(sizes, "node")
-    blocks = F.ceil(F.col("weight") / BLOCK_SHINGLES).cast("int")
-    groups = stored(sized.groupBy("root").agg(F.sum("weight").alias("weight"))).select(
-        "root", blocks.alias("blocks")
+    weights = sized.groupBy("root").agg(F.sum("weight").alias("all"))
+    large = stored(weights.where(F.col("all") > BLOCK_SHINGLES).select("root"))
+    whole = F.lit("")
+    members = near.join(large, "root", "left_anti").select(
+        "node", "root", whole.alias("cluster"), whole.alias("low"), whole.alias("high")
     )
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    others = F.sequence(F.lit(0), F.col("blocks") - 1)
-    members = (
-        near.join(groups, "root")
-        .select("node", "root", "blocks", block.alias("block"), F.explode(others).alias("other"))
-        .where("blocks = 1 or block != other")
-        .select(
-            F.col("node").alias("_id"), "root",
-            F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        )
-    )
+    texts = docs.select(ids, texts).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    led = None
+    if not large.isEmpty():
+        sized = stored(sized.join(large, "root", "left_semi"))
+        led = _near_leaders(texts, sized, meets, size, share)
+        members = members.unionByName(_blocks(sized, led))
     links = (
-        docs.select(ids, texts)
-        .join(members, "_id")
-        .where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+        texts.join(members.withColumnRenamed("node", "_id"), "_id")
         .groupBy("root", "low", "high")
         .applyInArrow(_group_links(size, share), "a long, b long")
     )
+    links = links if led is None else links.unionByName(led)
     same_id = classes.join(usable, one_set).select(F.col("_id").alias("a"), F.col("class").alias("b"))
     repeated = usable.groupBy("_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("_id").alias("a"))
     found = components(links.unionByName(same_id.join(repeated, "a", "left_semi")))

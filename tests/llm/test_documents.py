@@ -8,6 +8,7 @@ import random
 import re
 import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,6 +114,31 @@ def test_large_groups_are_joined_in_blocks(docs, monkeypatch):
     assert by_id(similar.duplicate_groups(docs, size=4, share=60)) == expected
 
 
+def test_large_group_of_near_copies(spark, monkeypatch):
+    """Copies of one text with more and more other words: clusters, and texts that only link to some copies."""
+    rng = np.random.RandomState(2)
+    rows = []
+    for k in range(240):
+        words = [f"w{x}" for x in range(150)]
+        for place in rng.choice(150, k % 12, replace=False):
+            words[place] = f"other{rng.randint(0, 10**9)}"
+        rows.append((k, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    sets = {k: shingles(t, 5) for k, t in rows}
+    root = dict.fromkeys(sets)
+    for start in sets:
+        todo = [start] if root[start] is None else []
+        while todo:
+            a = todo.pop()
+            root[a] = start
+            todo += [b for b in sets if root[b] is None and b not in todo
+                     and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    assert len(set(root.values())) > 3
+    monkeypatch.setattr(similar, "BLOCK_SHINGLES", 5000)
+    got = by_id(similar.duplicate_groups(docs))
+    assert {i: r.component_id for i, r in got.items()} == root
+
+
 def test_one_of_each_group_stays(docs):
     kept = similar.drop_near_duplicates(docs)
     ids = [r.doc_id for r in kept.collect()]
