@@ -8,7 +8,7 @@ they don't have yet; where groups of customers buy their own products, those com
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.operators.skew import salted_lookup_join
@@ -17,6 +17,10 @@ from shopstream.operators.skew import salted_lookup_join
 _UNIT = 1_000_000
 #: Products with equally many buyers are numbered in so many parts.
 _PARTS = 1024
+#: Best sellers are dealt to customers so many at once.
+_SHELF = 32
+#: Candidates that one task takes apart, at most about.
+_CANDIDATES = 500_000
 
 
 def owned_products(purchases: DataFrame) -> DataFrame:
@@ -103,30 +107,63 @@ def best_sellers(owned: DataFrame) -> DataFrame:
     )
 
 
-def recommend(owned: DataFrame, related: DataFrame, sellers: DataFrame, products: int = 10) -> DataFrame:
-    """(customer_id, rank, product_id): the best ``products`` for every customer that they don't have.
+def candidates_by_product(related: DataFrame, sellers: DataFrame) -> DataFrame:
+    """(product_id, places, gains, popularities): each product, then what is related to it, in short lists.
 
-    Inputs: ``owned_products``, ``related_products`` and ``best_sellers``, all saved. A customer with fewer
-    products left gets all of them. Candidates are what is related to the customer's products, and as many
-    best sellers as can't all be owned; no other product could score higher than these.
+    The product itself has no gain, which tells that its buyers have it already.
     """
     described = related.join(sellers.withColumnRenamed("product_id", "other_id"), "other_id")
-    matching = salted_lookup_join(owned, described, "product_id").select(
-        "customer_id", F.col("other_id").alias("product_id"), "gain", "popularity", "place"
+    near = described.groupBy("product_id").agg(
+        F.sort_array(F.collect_list(F.struct("place", "gain", F.col("popularity").alias("likes")))).alias("near")
     )
-    places = F.sequence(F.lit(1).cast("long"), F.count(F.lit(1)) + products)
-    wanted = owned.groupBy("customer_id").agg(places.alias("places"))
+    own = F.array(F.struct("place", F.lit(None).cast("long").alias("gain"), F.col("popularity").alias("likes")))
+    listed = F.concat(own, F.coalesce("near", F.array()))
+    return sellers.join(near, "product_id", "left").withColumn("near", listed).select("product_id", *_lists("near"))
+
+
+def _lists(near: str) -> list[Column]:
+    """The fields of a list of candidates as lists of integers, which take little room in a shuffle."""
+    fields = {"place": "places", "gain": "gains", "likes": "popularities"}
+    return [F.col(f"{near}.{field}").cast("array<int>").alias(name) for field, name in fields.items()]
+
+
+def ranked_places(owned: DataFrame, lists: DataFrame, sellers: DataFrame, products: int = 10) -> DataFrame:
+    """(customer_id, rank, place): the best ``products`` for every customer that they don't have.
+
+    Inputs: ``owned_products``, ``candidates_by_product`` and ``best_sellers``, all saved. A customer with fewer
+    products left gets all of them. Candidates are what is related to the customer's products, and at least
+    as many best sellers as can't all be owned; no other product could score higher than these.
+
+    Candidates move to their customer as lists, and are taken apart only where all of the customer's are.
+    """
+    matching = salted_lookup_join(owned, lists, "product_id").drop("product_id")
+    shelf = F.floor((F.col("place") - 1) / _SHELF)
+    seller = F.struct("place", F.lit(0).alias("gain"), F.col("popularity").alias("likes"))
+    shelves = sellers.groupBy(shelf.alias("shelf")).agg(F.sort_array(F.collect_list(seller)).alias("near"))
+    last = F.floor((F.count(F.lit(1)) + products - 1) / _SHELF)
+    wanted = owned.groupBy("customer_id").agg(F.sequence(F.lit(0).cast("long"), last).alias("shelves"))
     popular = salted_lookup_join(
-        wanted.select("customer_id", F.explode("places").alias("place")), sellers, "place"
-    ).select("customer_id", "product_id", F.lit(0).cast("long").alias("gain"), "popularity", "place")
-    score = F.sum("gain") + F.max("popularity")
+        wanted.select("customer_id", F.explode("shelves").alias("shelf")), shelves.select("shelf", *_lists("near")), "shelf"
+    ).drop("shelf")
+    longest = lists.agg(F.max(F.size("places"))).first()[0] or 1
+    tasks = owned.count() * longest // _CANDIDATES + 1
+    entries = F.arrays_zip("places", "gains", "popularities")
+    score = F.sum("gains") + F.max("popularities")
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "place")
     return (
-        matching.union(popular)
-        .groupBy("customer_id", "product_id")
-        .agg(score.alias("score"), F.max("place").alias("place"))
-        .join(owned, ["customer_id", "product_id"], "left_anti")
+        matching.unionByName(popular)
+        .repartition(tasks, "customer_id")
+        .select("customer_id", F.inline(entries))
+        .groupBy("customer_id", F.col("places").alias("place"))
+        .agg(score.alias("score"), F.count_if(F.col("gains").isNull()).alias("bought"))
+        .where("bought = 0")
         .withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= products)
-        .select("customer_id", "rank", "product_id")
+        .select("customer_id", "rank", "place")
     )
+
+
+def recommend(ranked: DataFrame, sellers: DataFrame) -> DataFrame:
+    """(customer_id, rank, product_id) from ``ranked_places`` and ``best_sellers``, both saved."""
+    names = sellers.select(F.col("place").cast("int").alias("place"), "product_id")
+    return salted_lookup_join(ranked, names, "place").select("customer_id", "rank", "product_id")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+from shopstream.operators import recommend
 from shopstream.plans.batch import processed_transactions
 from shopstream.plans.insight import recommended_products
+from shopstream.session import saved_copy
 
 COLUMNS = "customer_id string, product_id string"
 
@@ -74,6 +76,18 @@ def test_customers_get_products_of_their_own_group(spark):
         assert sum(own) >= 0.9 * len(own)
 
 
+def test_candidates_move_to_customers_as_lists(spark):
+    owned = saved_copy(recommend.owned_products(spark.createDataFrame(group_purchases(5), COLUMNS)), "owned")
+    related = saved_copy(recommend.related_products(saved_copy(recommend.shared_buyers(owned), "pairs")), "related")
+    sellers = saved_copy(recommend.best_sellers(owned), "sellers")
+    lists = recommend.candidates_by_product(related, sellers).collect()
+    assert len(lists) == sellers.count() and sum(len(r.places) - 1 for r in lists) == related.count() > 0
+    # one row for each purchase, and one for each shelf of best sellers
+    ranked = recommend.ranked_places(owned, spark.createDataFrame(lists), sellers)
+    plan = ranked._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate inline") < plan.index("RepartitionByExpression [customer_id")
+
+
 def test_small_tables(spark):
     assert recommended(spark, []) == {}
     assert recommended(spark, [("a", "x"), ("a", "x"), ("b", None), (None, "y")]) == {}
