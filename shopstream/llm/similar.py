@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
-from .storage import stored, unused
+from .storage import stored, unused, with_ids_of
 from .words import mix, runs_of, texts_of
 
 #: Defaults of near-duplicate removal: words in a shingle, and least similarity in hundredths.
@@ -311,6 +311,7 @@ def duplicate_groups(
         "node", "root", whole.alias("cluster"), whole.alias("low"), whole.alias("high")
     )
     texts = docs.select(ids, texts).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    texts = with_ids_of(texts, "_id", near, "node")  # most documents meet no other
     led = None
     if not large.isEmpty():
         sized = stored(sized.join(large, "root", "left_semi"))

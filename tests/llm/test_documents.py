@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopstream.llm import lines, mixing, personal, quality, repeats, similar, tokens
+from shopstream.llm.storage import with_ids_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string"
@@ -350,3 +351,10 @@ def test_empty_tables(docs):
         none.select(personal.spans(F.col("text"), personal.train(none))),
     ):
         assert frame.count() == 0
+
+
+def test_rows_without_a_partner_are_left_out_before_a_join(spark):
+    rows = spark.range(-5000, 5000).selectExpr("if(id = 17, null, id) as _id", "'x' as text")
+    wanted = spark.range(-5000, 5000, 100).withColumnRenamed("id", "node")
+    found = {r._id for r in with_ids_of(rows, "_id", wanted, "node").collect()}
+    assert set(range(-5000, 5000, 100)) <= found and len(found) < 110
